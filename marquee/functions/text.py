@@ -17,15 +17,6 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a Java regular-expression character class body.
-_WS_CLASS = (
-    r"\t\n\x0B\f\r\x1C-\x1F \x{85}\xA0\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-
-# One run of non-white-space characters.
-TOKEN_PATTERN = "[^" + _WS_CLASS + "]+"
-
 # One CSV field, matched on the line with a comma put in front, so every
 # field (the first included) starts with its own separator.  Alternatives, in
 # order: a quoted field closed by its quote (doubled quotes inside) and any
@@ -51,8 +42,14 @@ def strip_ws(col: Column) -> Column:
 
 
 def split_tokens(col: Column) -> Column:
-    """Split on runs of Unicode white space; never yields empty tokens."""
-    return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
+    """Split on runs of Unicode white space; never yields empty tokens.
+
+    Every white-space character is first mapped to a plain space with
+    ``translate`` (a per-character table lookup), so the split itself is on
+    one literal character; empty pieces from runs and ends are removed.
+    """
+    spaced = F.translate(col, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def csv_raw_fields(line: Column) -> Column:
