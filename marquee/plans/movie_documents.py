@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import documents as D
+from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
 from marquee.sources.document_store import read_collection, require_documents, write_collection
 from marquee.sources.lines import empty_lines
@@ -259,6 +260,26 @@ def director_filmography(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.filmography(resolved, files.movies(), "did")
 
 
+def cast_graph_pagerank(spark: SparkSession, source_dir: str, rounds: int = 10) -> DataFrame:
+    """Rank movies and persons over the embedded cast links, both directions.
+
+    Every cast link that the document build embeds gives an edge from
+    ``'p:' + pid`` to ``'m:' + mid`` and one back; repeats are kept.
+    Returns ``id, kind, page_rank`` with ``kind`` 'person' or 'movie'.
+    """
+    files = MovieLines.read(spark, source_dir)
+    links = D.resolve_cast(files.records(CAST), files.persons()).join(
+        files.movies().select(F.col("_id").alias("mid")), "mid", "left_semi"
+    )
+    person = F.concat(F.lit("p:"), F.col("pid"))
+    movie = F.concat(F.lit("m:"), F.col("mid"))
+    pair = F.explode(F.array(F.struct(person.alias("src"), movie.alias("dst")), F.struct(movie.alias("src"), person.alias("dst"))))
+    edges = links.select(pair.alias("e")).select("e.src", "e.dst")
+    ranks = pagerank(edges, rounds=rounds)
+    kind = F.when(F.col("id").startswith("p:"), F.lit("person")).otherwise(F.lit("movie"))
+    return ranks.select("id", kind.alias("kind"), "page_rank")
+
+
 # ---------------------------------------------------------------- documents
 
 
