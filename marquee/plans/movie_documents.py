@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marquee.operators import documents as D
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
-from marquee.sources.document_store import read_collection, require_documents, write_collection
+from marquee.sources.document_store import latest_version, read_collection, require_documents, write_collection
 from marquee.sources.lines import empty_lines
 from marquee.sources.movie_files import (
     CAST,
@@ -391,11 +391,14 @@ def affected_movies(all_files: MovieLines, new_files: MovieLines) -> DataFrame:
 def merge_appended_lines(spark: SparkSession, store_dir: str, all_files: MovieLines, new_files: MovieLines) -> str:
     """Merge a batch of appended lines into the stored collection.
 
-    Only affected documents are rebuilt (from all lines); untouched documents
+    A store with no version yet counts as an empty collection.  Only affected documents are rebuilt (from all lines); untouched documents
     are copied from the current version.  The result is written as a new
     version, so a failed merge leaves the stored collection as it was.
     """
-    current = read_collection(spark, store_dir)
+    if latest_version(spark, store_dir) is None:
+        current = spark.createDataFrame([], D.DOCUMENT_SCHEMA)
+    else:
+        current = read_collection(spark, store_dir)
     touched = affected_movies(all_files, new_files)
     rebuilt = all_files.documents(only_ids=touched)
     kept = current.join(touched, "_id", "left_anti").select(*D.DOCUMENT_COLUMNS)
@@ -418,7 +421,9 @@ def upsert_documents_incremental(
     files = MovieLines.read(spark, source_dir)
     cut = default_cut(files) if cut is None else cut
     target = store_dir or new_work_dir(spark, "documents-upsert")
-    store_documents(files.up_to(cut), target)
+    before = files.up_to(cut)
+    if not before.records(MOVIE).isEmpty():
+        store_documents(before, target)
     merge_appended_lines(spark, target, files, files.after(cut))
     return read_collection(spark, target)
 
