@@ -18,15 +18,16 @@ EDGE_TABLE = "link_lines"
 def parse_edges(lines: DataFrame) -> DataFrame:
     """``line_no, src, dst`` for every line; fails on any malformed line.
 
-    The check is a filter, so it runs even when a later step needs only one
-    of the two ids.
+    The token array is checked as it is made, and both ids are taken from
+    the checked array, so the check runs whenever either id is used and the
+    line is split only once.
     """
     tokens = split_tokens(F.col("line"))
-    staged = lines.select("line_no", tokens.alias("_tok"))
-    ok = F.when(F.size("_tok") == 2, F.lit(True)).otherwise(
+    checked = F.when(F.size(tokens) == 2, tokens).otherwise(
         F.raise_error(F.concat(F.lit("edge line without exactly two tokens: line "), F.col("line_no").cast("string")))
     )
-    return staged.where(ok).select("line_no", F.col("_tok")[0].alias("src"), F.col("_tok")[1].alias("dst"))
+    staged = lines.select("line_no", checked.alias("_tok"))
+    return staged.select("line_no", F.col("_tok")[0].alias("src"), F.col("_tok")[1].alias("dst"))
 
 
 def read_edges(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,11 +21,26 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Give a scan with fewer partitions than the cluster has cores a round-robin split.
+
+    Parsing text is the heaviest per-row work of every job, and a small file
+    stored as one Parquet row group is read by a single task.  Large inputs
+    already arrive in many splits and pass through untouched, so this adds a
+    shuffle only where the data is small.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target)
+    return lines
+
+
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table; only the two line columns are kept."""
-    return spark.read.parquet(path).select(
+    lines = spark.read.parquet(path).select(
         F.col("line_no").cast("bigint").alias("line_no"), F.col("line").cast("string").alias("line")
     )
+    return spread(lines)
 
 
 def empty_lines(spark: SparkSession) -> DataFrame:

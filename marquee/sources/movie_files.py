@@ -45,9 +45,10 @@ MOVIE_DIRECTOR = MovieFile("movie_director", "movie_director_lines", ("did", "mi
 MOVIE_FILES = (MOVIE, PERSON, DIRECTOR, CAST, MOVIE_DIRECTOR)
 
 
-def check_quotes(raw: Column) -> Column:
-    """Filter predicate that fails the job on a line with an unclosed quote."""
-    return F.when(~csv_unclosed(raw), F.lit(True)).otherwise(
+def checked_fields(line: Column) -> Column:
+    """Raw CSV fields of ``line``, failing the job when a quote never closes."""
+    raw = csv_raw_fields(line)
+    return F.when(~csv_unclosed(raw), raw).otherwise(
         F.raise_error(F.concat(F.lit("unclosed quote in line "), F.col("line_no").cast("string")))
     )
 
@@ -56,11 +57,10 @@ def parse_delimited(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """Split every line into ``line_no, n_fields, <fields...>``.
 
     No line is dropped: a field the line lacks is null, an empty field is ''.
-    The quote check is a filter so that column pruning can never skip it.
+    Every output column but ``line_no`` derives from the checked field array,
+    which is computed once per line.
     """
-    raw = csv_raw_fields(F.col("line"))
-    staged = lines.select("line_no", "line", raw.alias("_raw"))
-    checked = staged.where(check_quotes(F.col("_raw")))
+    checked = lines.select("line_no", "line", checked_fields(F.col("line")).alias("_raw"))
     n_fields = csv_field_count(F.col("line"), F.col("_raw"))
     cols = [F.col("line_no"), n_fields.cast("int").alias("n_fields")]
     for i, name in enumerate(fields):
@@ -91,9 +91,7 @@ def valid_records(lines: DataFrame, spec: MovieFile) -> DataFrame:
 
 def short_lines(lines: DataFrame, spec: MovieFile) -> DataFrame:
     """Lines too short to be records: ``file, line_no, n_fields, line``."""
-    raw = csv_raw_fields(F.col("line"))
-    staged = lines.select("line_no", "line", raw.alias("_raw"))
-    checked = staged.where(check_quotes(F.col("_raw")))
+    checked = lines.select("line_no", "line", checked_fields(F.col("line")).alias("_raw"))
     n_fields = csv_field_count(F.col("line"), F.col("_raw")).cast("int")
     return (
         checked.select(F.lit(spec.table).alias("file"), "line_no", n_fields.alias("n_fields"), "line")
