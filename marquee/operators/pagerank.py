@@ -226,8 +226,13 @@ def iterate(
         return initial_ranks(graph), []
     spark = graph.vertices.sparkSession
     folder = (work_dir or new_work_dir(spark, "pagerank")).rstrip("/")
-    ranks = initial_ranks(graph) if start is None else start.select("id", "deg", "r")
-    dangling_total = float(ranks.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("r"))), F.lit(0.0))).first()[0])
+    if start is None:
+        ranks = initial_ranks(graph)
+        dangling_total = float(graph.n_dangling)
+    else:
+        ranks = start.select("id", "deg", "r")
+        dangling_total = float(ranks.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("r"))), F.lit(0.0))).first()[0])
+    schema = ranks.schema
     history: list[RoundStats] = []
     k = start_round
     limit = rounds if tolerance is None else max_rounds
@@ -243,7 +248,7 @@ def iterate(
             remove_own(spark, written)
         written = path
         done_here += 1
-        ranks = spark.read.parquet(path)
+        ranks = spark.read.schema(schema).parquet(path)
         dangling_total = stats.dangling_mass * graph.n
         history.append(stats)
         if tolerance is not None and stats.l1_change <= tolerance:
