@@ -36,6 +36,36 @@ _FLOAT_PATTERN = (
 )
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_chars(text: str) -> str:
+    """``text`` as a Spark SQL string literal written with \\u escapes."""
+    return "'" + "".join(f"\\u{ord(c):04x}" for c in text) + "'"
+
+
+def csv_fields_sql(line: str, line_no: str) -> str:
+    """SQL for the raw CSV fields of column ``line``, failing on an unclosed quote."""
+    raw = f"regexp_extract_all(concat(',', {line}), {sql_literal(CSV_FIELD_PATTERN)}, 1)"
+    unclosed = f"exists({raw}, x -> startswith(x, '\"') AND NOT x RLIKE {sql_literal(_QUOTED_HEAD)})"
+    fail = f"raise_error(concat('unclosed quote in line ', cast({line_no} AS STRING)))"
+    return f"CASE WHEN NOT {unclosed} THEN {raw} ELSE {fail} END"
+
+
+def csv_field_sql(raw: str, line: str, i: int) -> str:
+    """SQL for field ``i`` (0-based) of a raw field array: decoded, stripped, null if absent."""
+    item = f"get({raw}, {i})"
+    quoted = (
+        f"concat(replace(regexp_extract({item}, {sql_literal(_QUOTED_HEAD)}, 1), '\"\"', '\"'), "
+        f"regexp_extract({item}, {sql_literal(_QUOTED_TAIL)}, 1))"
+    )
+    value = f"CASE WHEN startswith({item}, '\"') THEN {quoted} ELSE {item} END"
+    count = f"CASE WHEN {line} = '' THEN 0 ELSE size({raw}) END"
+    return f"CASE WHEN {count} > {i} THEN btrim({value}, {_sql_chars(WHITESPACE_CHARS)}) END"
+
+
 def strip_ws(col: Column) -> Column:
     """Strip leading and trailing Unicode white space (null stays null)."""
     return F.btrim(col, F.lit(WHITESPACE_CHARS))
@@ -52,40 +82,6 @@ def split_tokens(col: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def csv_raw_fields(line: Column) -> Column:
-    """Raw (still quoted) CSV fields of one line, in order.
-
-    An empty line yields one empty element here; use :func:`csv_field_count`
-    for the real number of fields.
-    """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
-
-
-def csv_field_count(line: Column, raw: Column) -> Column:
-    """Number of fields: 0 for an empty line, else one per separator + 1."""
-    return F.when(line == "", F.lit(0)).otherwise(F.size(raw))
-
-
-def csv_unclosed(raw: Column) -> Column:
-    """True when a field opens a quote that the line never closes."""
-    return F.exists(
-        raw, lambda x: x.startswith('"') & ~x.rlike(_QUOTED_HEAD)
-    )
-
-
-def csv_decode(raw_field: Column) -> Column:
-    """Turn one raw field into its value.
-
-    A quoted field loses its quotes, a doubled quote inside becomes one quote
-    and any text after the closing quote is kept as is.
-    """
-    quoted = F.concat(
-        F.replace(F.regexp_extract(raw_field, _QUOTED_HEAD, 1), F.lit('""'), F.lit('"')),
-        F.regexp_extract(raw_field, _QUOTED_TAIL, 1),
-    )
-    return F.when(raw_field.startswith('"'), quoted).otherwise(raw_field)
-
-
 def is_int_text(col: Column) -> Column:
     """Decimal integer text: optional sign, ASCII digits, leading zeros allowed."""
     return col.rlike(_INT_PATTERN)

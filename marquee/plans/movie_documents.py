@@ -19,7 +19,7 @@ The rules shared by all of them:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,7 @@ class MovieLines:
     director: DataFrame
     cast: DataFrame
     movie_director: DataFrame
+    _memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str, side_files: bool = True) -> MovieLines:
@@ -79,17 +80,22 @@ class MovieLines:
         """The lines appended after ``cut``."""
         return MovieLines(**{s.kind: self.lines(s).where(F.col("line_no") > cut) for s in MOVIE_FILES})
 
+    def _once(self, key: str, build):
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def records(self, spec: MovieFile) -> DataFrame:
-        return valid_records(self.lines(spec), spec)
+        return self._once(spec.kind, lambda: valid_records(self.lines(spec), spec))
 
     def movies(self) -> DataFrame:
-        return D.latest_movies(self.records(MOVIE))
+        return self._once("movies", lambda: D.latest_movies(self.records(MOVIE)))
 
     def persons(self) -> DataFrame:
-        return D.latest_persons(self.records(PERSON))
+        return self._once("persons", lambda: D.latest_persons(self.records(PERSON)))
 
     def directors(self) -> DataFrame:
-        return D.latest_directors(self.records(DIRECTOR))
+        return self._once("directors", lambda: D.latest_directors(self.records(DIRECTOR)))
 
     def documents(self, only_ids: DataFrame | None = None) -> DataFrame:
         return D.build_documents(

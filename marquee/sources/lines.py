@@ -9,6 +9,8 @@ feed the same code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,20 +29,19 @@ def spread(lines: DataFrame) -> DataFrame:
     Parsing text is the heaviest per-row work of every job, and a small file
     stored as one Parquet row group is read by a single task.  Large inputs
     already arrive in many splits and pass through untouched, so this adds a
-    shuffle only where the data is small.
+    shuffle only where the data is small.  The split lines are counted with
+    ``observe``; that metrics node also keeps the optimizer from moving
+    parse-dependent filters back below the split, into the single scan task.
     """
     target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
-    return lines
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target).observe(f"lines-read-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("lines"))
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet line table; only the two line columns are kept."""
-    lines = spark.read.parquet(path).select(
-        F.col("line_no").cast("bigint").alias("line_no"), F.col("line").cast("string").alias("line")
-    )
-    return spread(lines)
+    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
 
 
 def empty_lines(spark: SparkSession) -> DataFrame:

@@ -10,18 +10,13 @@ fields beyond the named ones are ignored.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import (
-    csv_decode,
-    csv_field_count,
-    csv_raw_fields,
-    csv_unclosed,
-    strip_ws,
-)
+from marquee.functions.text import csv_field_sql, csv_fields_sql
 from marquee.sources.lines import read_line_table, read_optional_line_table, table_path
 
 
@@ -45,12 +40,12 @@ MOVIE_DIRECTOR = MovieFile("movie_director", "movie_director_lines", ("did", "mi
 MOVIE_FILES = (MOVIE, PERSON, DIRECTOR, CAST, MOVIE_DIRECTOR)
 
 
-def checked_fields(line: Column) -> Column:
-    """Raw CSV fields of ``line``, failing the job when a quote never closes."""
-    raw = csv_raw_fields(line)
-    return F.when(~csv_unclosed(raw), raw).otherwise(
-        F.raise_error(F.concat(F.lit("unclosed quote in line "), F.col("line_no").cast("string")))
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """``line_no, line, _raw``: the checked raw field array of every line."""
+    return lines.selectExpr("line_no", "line", f"{csv_fields_sql('line', 'line_no')} AS _raw")
+
+
+_COUNT_SQL = "CAST(CASE WHEN line = '' THEN 0 ELSE size(_raw) END AS INT) AS n_fields"
 
 
 def parse_delimited(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
@@ -58,15 +53,15 @@ def parse_delimited(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
     No line is dropped: a field the line lacks is null, an empty field is ''.
     Every output column but ``line_no`` derives from the checked field array,
-    which is computed once per line.
+    which is computed once per line.  Each column is one SQL expression, so
+    building the plan costs a handful of calls however many fields there are.
+    The parsed lines are counted with ``observe``; filters on the parsed
+    fields then stay above the parse instead of being pushed below it, which
+    would split every line twice.
     """
-    checked = lines.select("line_no", "line", checked_fields(F.col("line")).alias("_raw"))
-    n_fields = csv_field_count(F.col("line"), F.col("_raw"))
-    cols = [F.col("line_no"), n_fields.cast("int").alias("n_fields")]
-    for i, name in enumerate(fields):
-        value = strip_ws(csv_decode(F.get(F.col("_raw"), i)))
-        cols.append(F.when(n_fields > i, value).alias(name))
-    return checked.select(*cols)
+    exprs = ["line_no", _COUNT_SQL] + [f"{csv_field_sql('_raw', 'line', i)} AS `{name}`" for i, name in enumerate(fields)]
+    parsed = _with_fields(lines).selectExpr(*exprs)
+    return parsed.observe(f"lines-parsed-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("lines"))
 
 
 def read_movie_lines(spark: SparkSession, source_dir: str, spec: MovieFile) -> DataFrame:
@@ -91,9 +86,5 @@ def valid_records(lines: DataFrame, spec: MovieFile) -> DataFrame:
 
 def short_lines(lines: DataFrame, spec: MovieFile) -> DataFrame:
     """Lines too short to be records: ``file, line_no, n_fields, line``."""
-    checked = lines.select("line_no", "line", checked_fields(F.col("line")).alias("_raw"))
-    n_fields = csv_field_count(F.col("line"), F.col("_raw")).cast("int")
-    return (
-        checked.select(F.lit(spec.table).alias("file"), "line_no", n_fields.alias("n_fields"), "line")
-        .where(F.col("n_fields") < spec.min_fields)
-    )
+    counted = _with_fields(lines).selectExpr(f"'{spec.table}' AS file", "line_no", _COUNT_SQL, "line")
+    return counted.where(F.col("n_fields") < spec.min_fields)
