@@ -178,11 +178,14 @@ def audit_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def edges_with_source_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every edge with its source's out-degree, rank and the share it carries."""
+    """Every edge with its source's out-degree, rank and the share it carries.
+
+    Degree and rank are first put side by side per vertex (two tables keyed
+    by vertex), so the edge list is joined once.
+    """
     edges = read_edges(spark, source_dir)
-    ranks = PR.pagerank(edges)
-    deg = G.out_degree(edges).withColumnRenamed("id", "src")
-    joined = edges.join(deg, "src").join(ranks.withColumnRenamed("id", "src"), "src")
+    per_vertex = G.out_degree(edges).join(PR.pagerank(edges), "id").withColumnRenamed("id", "src")
+    joined = edges.join(per_vertex, "src")
     return joined.select(
         "line_no", "src", "dst", "out_degree", "page_rank",
         (F.lit(0.85) * F.col("page_rank") / F.col("out_degree")).alias("share"),
