@@ -16,9 +16,10 @@ as ``r(v) / N``.
 Execution plan, designed so the edge table is shuffled once per run, not
 once per round:
 
-* parallel edges collapse into ``(src, dst, w)``; the edge table is
-  hash-partitioned by ``src`` and persisted, so each round's join with the
-  rank table moves rank rows (one per vertex) but never edges;
+* parallel edges collapse into ``(src, dst, w)``; the edge table is written
+  once to shared storage bucketed by ``src``, and every round's ranks are
+  written bucketed by ``id`` into the same number of buckets, so the join of
+  edges and ranks moves neither table;
 * each round reads the previous ranks once, aggregates contributions by
   target with a map-side partial sum (hub targets are pre-combined), and is
   written to a round folder under the cluster's shared checkpoint folder in
@@ -32,6 +33,7 @@ once per round:
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,9 +71,9 @@ class RoundStats:
 
 @dataclass
 class RankGraph:
-    """A graph prepared for repeated rounds (persisted, partitioned by source)."""
+    """A graph prepared for repeated rounds, stored bucketed by source."""
 
-    edges: DataFrame  # src, dst, w (w = number of parallel lines)
+    edges: DataFrame  # src, dst, w (w = number of parallel lines), bucketed by src
     hot_edges: DataFrame | None  # the same columns, for very high out-degree sources
     vertices: DataFrame  # id, deg
     n: int
@@ -79,28 +81,55 @@ class RankGraph:
     n_dangling: int
     hot_threshold: int
     partitions: int
+    work_dir: str
+    tables: list[str]
 
     def release(self) -> None:
-        for df in (self.edges, self.hot_edges, self.vertices):
-            if df is not None:
-                df.unpersist()
+        """Drop the graph's tables and cached vertices, and remove its folders."""
+        spark = self.vertices.sparkSession
+        self.vertices.unpersist()
+        for name in self.tables:
+            drop_bucketed(spark, name)
+        remove_own(spark, f"{self.work_dir}/edges")
+        remove_own(spark, f"{self.work_dir}/hot-edges")
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def prepare_graph(edges: DataFrame, partitions: int | None = None, hot_threshold: int | None = None) -> RankGraph:
-    """Collapse, classify and persist the edges of ``edges(src, dst)``.
+def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to ``path`` bucketed and sorted by ``key``; return it read back and its name.
+
+    The table is registered in the session catalog under a fresh name (the
+    files live at ``path`` on shared storage), so later joins on ``key`` with
+    another table of the same bucket count need no exchange on either side.
+    """
+    name = f"marquee_{uuid.uuid4().hex[:16]}"
+    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name), name
+
+
+def drop_bucketed(spark: SparkSession, name: str) -> None:
+    """Forget a table made by :func:`write_bucketed` (its files are kept)."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def prepare_graph(
+    edges: DataFrame, partitions: int | None = None, hot_threshold: int | None = None, work_dir: str | None = None
+) -> RankGraph:
+    """Collapse, classify and store the edges of ``edges(src, dst)``.
 
     The input is read and shuffled once: hash-partitioned by ``src`` and
-    collapsed to ``(src, dst, w)`` inside those partitions.  The vertex table
-    is derived from the collapsed edges, with one small action for the
-    counts.  Edges of hot sources (out-degree above ``hot_threshold``) are then
-    moved out and spread by ``dst``; only they cross the network again.
+    collapsed to ``(src, dst, w)`` inside those partitions, then written to
+    shared storage bucketed by ``src``.  The vertex table is derived from the
+    collapsed edges, with one small action for the counts.  Edges of hot
+    sources (out-degree above ``hot_threshold``) are kept apart and spread by
+    ``dst``; only they cross the network again.
     """
     spark = edges.sparkSession
     p = _partitions(spark, partitions)
+    folder = (work_dir or new_work_dir(spark, "pagerank-graph")).rstrip("/")
     pairs = (
         edges.select("src", "dst")
         .repartition(p, "src")
@@ -130,10 +159,12 @@ def prepare_graph(edges: DataFrame, partitions: int | None = None, hot_threshold
     if top > threshold:
         # At most e / threshold ids: a proven bound for the broadcast.
         hot_ids = F.broadcast(verts.where(F.col("deg") > threshold).select(F.col("id").alias("src")))
-        hot_edges = pairs.join(hot_ids, "src", "left_semi").repartition(p, "dst").persist(StorageLevel.MEMORY_AND_DISK)
-        cold = pairs.join(hot_ids, "src", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-        pairs.unpersist()
-    return RankGraph(cold, hot_edges, verts, n, e, n_dangling, threshold, p)
+        pairs.join(hot_ids, "src", "left_semi").repartition(p, "dst").write.parquet(f"{folder}/hot-edges")
+        hot_edges = spark.read.parquet(f"{folder}/hot-edges")
+        cold = pairs.join(hot_ids, "src", "left_anti")
+    stored, name = write_bucketed(cold, "src", p, f"{folder}/edges")
+    pairs.unpersist()
+    return RankGraph(stored, hot_edges, verts, n, e, n_dangling, threshold, p, folder, [name])
 
 
 def initial_ranks(graph: RankGraph) -> DataFrame:
@@ -183,10 +214,13 @@ def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
     )
 
 
-def write_round(ranks: DataFrame, path: str, k: int, n: int) -> RoundStats:
-    """Write one round's ``id, deg, r`` to ``path``; the round's figures are
-    gathered by the same job with ``observe``."""
-    obs = Observation(f"round-{k}")
+def write_round(ranks: DataFrame, path: str, k: int, n: int, buckets: int) -> tuple[RoundStats, DataFrame, str]:
+    """Write one round's ``id, deg, r`` to ``path``, bucketed by ``id``.
+
+    The round's figures are gathered by the same job with ``observe``.
+    Returns the figures, the stored round and its table name.
+    """
+    obs = Observation(f"round-{k}-{uuid.uuid4().hex[:8]}")
     change = F.abs(F.col("r") - F.col("prev"))
     watched = ranks.observe(
         obs,
@@ -195,8 +229,8 @@ def write_round(ranks: DataFrame, path: str, k: int, n: int) -> RoundStats:
         F.coalesce(F.max(change), F.lit(0.0)).alias("maxc"),
         F.coalesce(F.sum(change), F.lit(0.0)).alias("l1"),
     )
-    watched.select("id", "deg", "r").write.mode("errorifexists").parquet(path)
-    return _observed_stats(obs, k, n)
+    stored, name = write_bucketed(watched.select("id", "deg", "r"), "id", buckets, path)
+    return _observed_stats(obs, k, n), stored, name
 
 
 def iterate(
@@ -216,8 +250,10 @@ def iterate(
     Runs exactly ``rounds`` rounds, or, with ``tolerance``, until the summed
     absolute change of ``r / N`` falls to ``tolerance`` or below.  Every round
     is one job that writes its ranks to ``work_dir/round-<k>`` on shared
-    storage: that write cuts the lineage, so a lost executor costs at most
-    one round.  Earlier rounds written by this run are removed as the next
+    storage, bucketed by vertex like the edges, so the next round joins the
+    two without moving either: that write also cuts the lineage, so a lost
+    executor costs at most one round.  The final round is returned as plain
+    files, without its catalog entry.  Earlier rounds written by this run are removed as the next
     one lands, unless ``keep_rounds`` is set (used to resume a stopped run).
     ``stop_after`` ends the run after that many rounds of this call, as a
     stopped job would.
@@ -237,22 +273,31 @@ def iterate(
     k = start_round
     limit = rounds if tolerance is None else max_rounds
     written: str | None = None
+    table: str | None = None
     done_here = 0
-    while k < limit:
-        if stop_after is not None and done_here >= stop_after:
-            raise RoundsInterrupted(k)
-        k += 1
-        path = round_path(folder, k)
-        stats = write_round(rank_step(graph, ranks, dangling_total, weights), path, k, graph.n)
-        if written is not None and not keep_rounds:
-            remove_own(spark, written)
-        written = path
-        done_here += 1
-        ranks = spark.read.schema(schema).parquet(path)
-        dangling_total = stats.dangling_mass * graph.n
-        history.append(stats)
-        if tolerance is not None and stats.l1_change <= tolerance:
-            break
+    try:
+        while k < limit:
+            if stop_after is not None and done_here >= stop_after:
+                raise RoundsInterrupted(k)
+            k += 1
+            path = round_path(folder, k)
+            stats, stored, name = write_round(rank_step(graph, ranks, dangling_total, weights), path, k, graph.n, graph.partitions)
+            if table is not None:
+                drop_bucketed(spark, table)
+            if written is not None and not keep_rounds:
+                remove_own(spark, written)
+            written, table = path, name
+            done_here += 1
+            ranks = stored
+            dangling_total = stats.dangling_mass * graph.n
+            history.append(stats)
+            if tolerance is not None and stats.l1_change <= tolerance:
+                break
+    finally:
+        if table is not None:
+            drop_bucketed(spark, table)
+    if written is not None:
+        ranks = spark.read.schema(schema).parquet(written)
     return ranks, history
 
 
