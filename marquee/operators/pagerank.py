@@ -99,14 +99,14 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
 
 
 def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to ``path`` bucketed and sorted by ``key``; return it read back and its name.
+    """Write ``df`` to ``path`` bucketed by ``key``; return it read back and its name.
 
     The table is registered in the session catalog under a fresh name (the
     files live at ``path`` on shared storage), so later joins on ``key`` with
     another table of the same bucket count need no exchange on either side.
     """
     name = f"marquee_{uuid.uuid4().hex[:16]}"
-    df.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
     return df.sparkSession.table(name), name
 
 
