@@ -1,7 +1,9 @@
-"""Column expressions for raw text: white space, tokens, CSV fields, numbers.
+"""Expressions for raw text: white space, tokens, CSV fields, numbers.
 
-All functions return native Spark column expressions, so they run inside
-whole-stage code generation with no Python in the data path.
+Every function returns a native Spark expression, either as a Column or, for
+the wide per-field CSV logic, as SQL text for ``selectExpr`` (one call per
+column when the plan is built).  Either way the work runs inside whole-stage
+code generation with no Python in the data path.
 """
 
 from __future__ import annotations
