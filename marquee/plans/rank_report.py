@@ -65,10 +65,14 @@ def duplicate_name_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class RankReport:
-    """The three answers of the rank report, plus where the CSV went."""
+    """The answers of the rank report, plus where the CSV went.
+
+    The top row is one row and is fetched; the rows of one id can be many,
+    so that lookup stays a DataFrame, like the join that is exported as CSV.
+    """
 
     rank_of_vertex: DataFrame
-    top_ranked: DataFrame
+    top_ranked: list
     joined: DataFrame
     csv_dir: str
 
@@ -87,7 +91,7 @@ def report(spark: SparkSession, ranks: DataFrame, names: DataFrame, out_dir: str
     R.register_views(ranks, names)
     joined = R.join_rank_names(spark)
     export_csv(joined, out_dir)
-    return RankReport(R.rank_of_vertex(spark, vertex), R.top_ranked(spark), joined, out_dir)
+    return RankReport(R.rank_of_vertex(spark, vertex), R.top_ranked(spark).collect(), joined, out_dir)
 
 
 def rank_names_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

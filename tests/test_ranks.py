@@ -72,3 +72,9 @@ def test_bad_rank_line_fails(spark, scratch):
     write_lines(spark, scratch, "rank_lines", ["1 0.5", "a 0.5"])
     with pytest.raises(Exception, match="32-bit integer"):
         R.parse_rank_lines(spark, scratch).collect()
+
+
+def test_report_answers_the_lookups(spark, small, scratch):
+    report = R.report(spark, R.parse_rank_lines(spark, small), R.parse_name_lines(spark, small), f"{scratch}/csv")
+    assert [round(r.page_rank, 6) for r in report.rank_of_vertex.collect()] == [0.3]
+    assert [(r.id, round(r.page_rank, 6)) for r in report.top_ranked] == [(3, 0.4)]
