@@ -78,3 +78,17 @@ def test_report_answers_the_lookups(spark, small, scratch):
     report = R.report(spark, R.parse_rank_lines(spark, small), R.parse_name_lines(spark, small), f"{scratch}/csv")
     assert [round(r.page_rank, 6) for r in report.rank_of_vertex.collect()] == [0.3]
     assert [(r.id, round(r.page_rank, 6)) for r in report.top_ranked] == [(3, 0.4)]
+
+
+def test_text_files_read_with_invalid_bytes_replaced(spark, scratch):
+    import os
+
+    from marquee.sources.lines import read_text_lines
+    from marquee.sources.rank_text import parse_name_text
+
+    # Deliberately corrupted name text, made up for the test: 0xE9 alone is not UTF-8.
+    path = os.path.join(scratch, "names.txt")
+    with open(path, "wb") as f:
+        f.write(b"1 Caf\xe9 extra\r\n2\tBo\n")
+    rows = {r.id: r.name for r in parse_name_text(read_text_lines(spark, path)).collect()}
+    assert rows == {1: "Caf�", 2: "Bo"}
