@@ -65,8 +65,9 @@ def resolve_cast(cast_records: DataFrame, persons: DataFrame) -> DataFrame:
     """Cast links joined to their person's latest record (unknown persons drop).
 
     Returns ``line_no, mid, pid, fname, lname, gender, role``.  A many-to-one
-    equi-join; a person linked very often is a skewed key that adaptive
-    execution splits on the link side.
+    equi-join; a person linked very often is a skewed key, which adaptive
+    execution's skew-join handling splits on the link side (the person row is
+    replicated to each piece).  The link table is read once.
     """
     links = cast_records.select("line_no", "pid", "mid", "role")
     people = persons.select("pid", "fname", "lname", "gender")
