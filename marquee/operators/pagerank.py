@@ -20,10 +20,11 @@ once per round:
   once to shared storage bucketed by ``src``, and every round's ranks are
   written bucketed by ``id`` into the same number of buckets, so the join of
   edges and ranks moves neither table;
-* each round reads the previous ranks once, aggregates contributions by
-  target with a map-side partial sum (hub targets are pre-combined), and is
-  written to a round folder under the cluster's shared checkpoint folder in
-  the same job that measures it; reading it back cuts the lineage;
+* each round joins the previous ranks to the edges, adds every vertex's own
+  term, aggregates contributions by target with a map-side partial sum (hub
+  targets are pre-combined), and is written to a round folder under the
+  cluster's shared checkpoint folder in the same job that measures it;
+  reading it back cuts the lineage;
 * sources with a very large out-degree (above ``hot_threshold``) keep their
   edges spread over all partitions instead, and join a broadcast of their own
   ranks; there are at most ``E / hot_threshold`` of them, which bounds that
