@@ -83,3 +83,32 @@ def test_int_and_float_parsing(spark):
     short = spark.createDataFrame([(1, "0")], "line_no bigint, line string")
     with pytest.raises(Exception, match="fewer than two tokens"):
         parse_rank_text(short).collect()
+
+
+def _unclosed(line: str) -> bool:
+    """Python's reader runs an unclosed quoted field on into the next line."""
+    import csv
+
+    first = next(csv.reader([line + "\n", "next"]), [])
+    return any("\n" in field for field in first)
+
+
+def test_random_lines_match_python_reader(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", ",", ",", '"', '"', " ", "\t", "é", "\u3000", "Ψ", "7"]
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    names = tuple(f"f{i}" for i in range(16))
+    good = [(i, line) for i, line in enumerate(lines) if not _unclosed(line)]
+    bad = [line for line in lines if _unclosed(line)]
+    assert good and bad
+    got = {r.line_no: r for r in parse_delimited(spark.createDataFrame(good, "line_no bigint, line string"), names).collect()}
+    for i, line in good:
+        want = csv_fields(line)
+        assert got[i].n_fields == len(want), line
+        for j, name in enumerate(names[: len(want)]):
+            assert got[i][name] == want[j].strip(), (line, j)
+    for line in bad[:3]:
+        with pytest.raises(Exception, match="unclosed quote"):
+            parse_delimited(spark.createDataFrame([(0, line)], "line_no bigint, line string"), names).collect()
