@@ -173,34 +173,38 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     return graph.vertices.select("id", "deg", F.lit(1.0).alias("r"))
 
 
+def _double(x: float) -> str:
+    """A double constant as SQL text (parsed back to the same 64-bit value)."""
+    return f"CAST('{float(x)!r}' AS DOUBLE)"
+
+
 def rank_step(graph: RankGraph, ranks: DataFrame, dangling_total: float, weights: RankWeights = RankWeights()) -> DataFrame:
     """One synchronous round: ``id, deg, r, prev`` from ``id, deg, r``.
 
     Every vertex emits its own term (teleport, stay and its share of the
     dangling mass) and every edge its share of the source's rank; one sum per
-    target, combined map-side, gives the new rank.
+    target, combined map-side, gives the new rank.  Columns are SQL
+    expressions, so building a round's plan takes few calls.
     """
     spread = float(max(graph.n - 1, 1))
     own = (
-        F.lit(weights.teleport)
-        + F.lit(weights.stay) * F.col("r")
-        + F.lit(weights.follow) * (F.lit(dangling_total) - F.when(F.col("deg") == 0, F.col("r")).otherwise(F.lit(0.0))) / F.lit(spread)
+        f"{_double(weights.teleport)} + {_double(weights.stay)} * r + {_double(weights.follow)} * "
+        f"({_double(dangling_total)} - CASE WHEN deg = 0 THEN r ELSE CAST(0 AS DOUBLE) END) / {_double(spread)}"
     )
-    terms = ranks.select("id", own.alias("c"), F.col("deg").alias("d"), F.col("r").alias("p"))
-    senders = ranks.where(F.col("deg") > 0).select(F.col("id").alias("src"), "deg", "r")
-    along = (F.lit(weights.follow) * F.col("r") * F.col("w") / F.col("deg")).alias("c")
-    none_d = F.lit(None).cast("bigint").alias("d")
-    none_p = F.lit(None).cast("double").alias("p")
+    along = f"{_double(weights.follow)} * r * w / deg AS c"
+    empty = ("CAST(NULL AS BIGINT) AS d", "CAST(NULL AS DOUBLE) AS p")
+    terms = ranks.selectExpr("id", f"{own} AS c", "deg AS d", "r AS p")
+    senders = ranks.selectExpr("id AS src", "deg", "r").where("deg > 0")
     if graph.hot_edges is None:
-        flows = graph.edges.join(senders, "src").select(F.col("dst").alias("id"), along, none_d, none_p)
+        flows = graph.edges.join(senders, "src").selectExpr("dst AS id", along, *empty)
     else:
-        cold_senders = senders.where(F.col("deg") <= graph.hot_threshold)
-        hot_senders = F.broadcast(senders.where(F.col("deg") > graph.hot_threshold))
-        flows = graph.edges.join(cold_senders, "src").select(F.col("dst").alias("id"), along, none_d, none_p).unionByName(
-            graph.hot_edges.join(hot_senders, "src").select(F.col("dst").alias("id"), along, none_d, none_p)
+        cold_senders = senders.where(f"deg <= {int(graph.hot_threshold)}")
+        hot_senders = F.broadcast(senders.where(f"deg > {int(graph.hot_threshold)}"))
+        flows = graph.edges.join(cold_senders, "src").selectExpr("dst AS id", along, *empty).unionByName(
+            graph.hot_edges.join(hot_senders, "src").selectExpr("dst AS id", along, *empty)
         )
-    summed = terms.unionByName(flows).groupBy("id").agg(F.sum("c").alias("r"), F.max("d").alias("deg"), F.max("p").alias("prev"))
-    return summed.select("id", "deg", "r", "prev")
+    summed = terms.unionByName(flows).groupBy("id").agg(F.expr("sum(c) AS r"), F.expr("max(d) AS deg"), F.expr("max(p) AS prev"))
+    return summed.selectExpr("id", "deg", "r", "prev")
 
 
 def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
