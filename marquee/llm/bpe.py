@@ -23,6 +23,7 @@ import os
 import re
 import sys
 import unicodedata
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -63,7 +64,8 @@ WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: What the tokenizer treats as one word; applied to text without white space.
 WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
 BYTES = [bytes([b]) for b in range(256)]
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 700_000
+LONG_WORD = 200
 LEXICON_WORDS = 100_000
 
 
@@ -165,24 +167,25 @@ class Merger:
         """Merge the neighbours that come first in the merge table until none is left."""
         parts = [SYMBOLS[b] for b in word]
         parts[-1] += self.end
-        never = len(self.ranks)
-        rank = self.ranks.get
-        while len(parts) > 1:
-            pairs = list(zip(parts, parts[1:]))
-            best = min([rank(pair, never) for pair in pairs])
-            if best == never:
-                break
-            left, right = chosen = min(pairs, key=lambda pair: rank(pair, never))
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while len(parts) > LONG_WORD and (best := min(ranks)) < never:  # all equal pairs at once
             merged, i = [], 0
             while i < len(parts):
-                if i < len(pairs) and pairs[i] == chosen:
-                    merged.append(left + right)
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
+                step = 2 if i < len(ranks) and ranks[i] == best else 1
+                merged.append("".join(parts[i : i + step]))
+                i += step
             parts = merged
-        return np.array([self.vocabulary[part] for part in parts], "<u4").tobytes()
+            ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return array("I", [self.vocabulary[part] for part in parts]).tobytes()
 
 
 def split_words(chunk: str) -> list[str]:

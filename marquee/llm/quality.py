@@ -28,6 +28,8 @@ REPEATED = BUCKETS
 #: Good documents that the target model is estimated from, at most.
 TARGET_DOCUMENTS = 20_000
 SMOOTHING = 1.0
+#: Features by which long and short texts are weighed alike.
+LENGTH = 1000
 #: Share of the target documents whose weight is enough for any document.
 REACHED = 0.998
 
@@ -65,12 +67,16 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """Sum of the log-ratios of a text's features; 0 for null and empty texts."""
+    """Log-ratio of a text's features, as if it had ``LENGTH`` of them; 0 for texts without any."""
+
+    def ratio(text: bytes) -> float:
+        found = features(text)
+        return float(LENGTH * ratios[found].mean()) if len(found) else 0.0
 
     @F.arrow_udf(T.DoubleType())
     def weigh(texts: pa.Array) -> pa.Array:
         parts = small_batches([pa.RecordBatch.from_arrays([texts], ["text"])])
-        return pa.array([float(ratios[features(x)].sum()) for part in parts for x in text_bytes(part.column(0))], pa.float64())
+        return pa.array([ratio(x) for part in parts for x in text_bytes(part.column(0))], pa.float64())
 
     return weigh(text.cast("string"))
 

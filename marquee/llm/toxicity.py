@@ -155,7 +155,7 @@ def learn(labelled: DataFrame) -> Scorer:
 
     found = saved(rows.mapInArrow(words(restorer), kind).withColumn("row", F.monotonically_increasing_id()), "word-beginnings")
     n_toxic, n = found.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    least = max(2, n_toxic // 200)
+    least = max(3, n_toxic // 200)
     flat = found.select("row", "toxic", F.explode("found").alias("x"))
     counts = flat.groupBy("x").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where((F.col("toxic") >= least) & (F.col("toxic") > 4 * F.col("clean"))).orderBy(F.desc("toxic"), "x").limit(20_000)
     candidates = saved(counts, "candidates")
@@ -167,7 +167,7 @@ def learn(labelled: DataFrame) -> Scorer:
     more = chosen
     while more:  # what toxic documents say besides
         stems = {x[:4] for x in chosen}
-        more = cover([{x for x in doc if x[:4] not in stems} for doc in sets], clean, max(least, n_toxic // 30))
+        more = cover([{x for x in doc if x[:4] not in stems} for doc in sets], clean, max(6, n_toxic // 30))
         chosen = chosen | more
     return Scorer(restorer, chosen, (missed + 0.5) / (n - n_toxic + missed + 1))
 
