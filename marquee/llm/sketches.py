@@ -67,9 +67,12 @@ def with_next(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     firsts = sorted(placed.select("_range", key, *columns).groupBy("_range").agg(F.min(key).alias("key"), F.max(F.col(key).isNull()).alias("keyless")).collect())
     if not firsts:
         return df.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
-    before = F.lit(None).cast("int")
-    for (number, key_value, keyless), (previous, *_) in zip(firsts, [firsts[-1], *firsts[:-1]]):
-        before = F.when((F.col("_range") == number) & (F.col(key).isNull() if keyless else F.col(key) == key_value), previous).otherwise(before)
+    first: list = [None] * (len(cuts) + 1)
+    previous: list = [None] * (len(cuts) + 1)
+    for (number, smallest, keyless), (before, *_) in zip(firsts, [firsts[-1], *firsts[:-1]]):
+        first[number], previous[number] = None if keyless else smallest, before
+    at = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("_range"))
+    before = F.when(F.col(key).eqNullSafe(at(first, "bigint")), at(previous, "int"))
     copies = F.array_compact(F.array(F.struct(F.col("_range").alias("range"), F.lit(False).alias("copy")), F.when(before.isNotNull(), F.struct(before.alias("range"), F.lit(True).alias("copy")))))
     window = Window.partitionBy("_at.range").orderBy("_at.copy", order)
     following = placed.withColumn("_at", F.explode(copies)).select("*", *[F.lead(c).over(window).alias(f"next_{c}") for c in columns])
