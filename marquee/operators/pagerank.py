@@ -253,7 +253,8 @@ def iterate(
     """Run rounds; returns the final ``id, deg, r`` ranks and per-round stats.
 
     Runs exactly ``rounds`` rounds, or, with ``tolerance``, until the summed
-    absolute change of ``r / N`` falls to ``tolerance`` or below.  Every round
+    absolute change of ``r / N`` falls to ``tolerance`` or below; if that takes
+    more than ``max_rounds``, it is an error.  Every round
     is one job that writes its ranks to ``work_dir/round-<k>`` on shared
     storage, bucketed by vertex like the edges, so the next round joins the
     two without moving either: that write also cuts the lineage, so a lost
@@ -280,6 +281,7 @@ def iterate(
     written: str | None = None
     table: str | None = None
     done_here = 0
+    settled = False
     try:
         while k < limit:
             if stop_after is not None and done_here >= stop_after:
@@ -296,8 +298,11 @@ def iterate(
             ranks = stored
             dangling_total = stats.dangling_mass * graph.n
             history.append(stats)
-            if tolerance is not None and stats.l1_change <= tolerance:
+            settled = tolerance is not None and stats.l1_change <= tolerance
+            if settled:
                 break
+        if tolerance is not None and not settled:
+            raise RuntimeError(f"ranks still change by more than {tolerance} after {k} rounds")
     finally:
         if table is not None:
             drop_bucketed(spark, table)
@@ -332,6 +337,8 @@ def pagerank(
 ) -> DataFrame:
     """``id, page_rank`` after exactly ``rounds`` rounds over ``edges(src, dst)``."""
     graph = prepare_graph(edges, partitions, hot_threshold)
-    ranks, _ = iterate(graph, rounds, weights)
-    graph.release()
+    try:
+        ranks, _ = iterate(graph, rounds, weights)
+    finally:
+        graph.release()
     return normalized(ranks, graph.n)

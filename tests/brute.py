@@ -1,72 +1,44 @@
-"""Plain-Python versions of the jobs, used as brute-force references.
+"""Independent versions of single steps, to check the jobs against.
 
-They follow the stated semantics directly: Python's ``csv`` reader with its
-default dialect for the movie files, ``str.split`` for white-space tokens,
-dictionaries for latest records, exact fractions-free float PageRank with the
-dangling repair written out as explicit edges.
+Movie-file fields come from Python's ``csv`` reader.  Ranks are not iterated:
+the rank update is one linear map, so its k-th round is a power of a matrix,
+and the ranks that no longer change solve a system of equations.
 """
 
 from __future__ import annotations
 
 import csv
 
-
-def csv_fields(line: str) -> list[str]:
-    """Fields of one line as the default ``csv`` dialect reads them."""
-    rows = list(csv.reader([line]))
-    return rows[0] if rows else []
-
+import numpy as np
 
 MINIMUM = {"movie": 3, "person": 4, "director": 3, "cast": 3, "movie_director": 2}
 
 
-def records(lines: list[tuple[int, str]], kind: str) -> list[tuple[int, list[str]]]:
-    out = []
-    for line_no, line in sorted(lines):
-        parts = csv_fields(line)
-        if len(parts) >= MINIMUM[kind]:
-            out.append((line_no, [p.strip() for p in parts]))
-    return out
-
-
-def build_documents(files: dict[str, list[tuple[int, str]]]) -> dict[str, dict]:
-    """The document collection keyed by movie id."""
-    movies, persons, directors = {}, {}, {}
-    for _, p in records(files.get("movie", []), "movie"):
-        movies[p[0]] = {"_id": p[0], "name": p[1], "year": p[2], "rank": p[3] if len(p) > 3 else None, "cast": [], "directors": []}
-    for _, p in records(files.get("person", []), "person"):
-        persons[p[0]] = {"pid": p[0], "fname": p[1], "lname": p[2], "gender": p[3]}
-    for _, p in records(files.get("director", []), "director"):
-        directors[p[0]] = {"did": p[0], "fname": p[1], "lname": p[2]}
-    for _, p in records(files.get("cast", []), "cast"):
-        pid, mid, role = p[0], p[1], p[2]
-        if mid in movies and pid in persons:
-            movies[mid]["cast"].append(dict(persons[pid], role=role))
-    for _, p in records(files.get("movie_director", []), "movie_director"):
-        did, mid = p[0], p[1]
-        if mid in movies and did in directors:
-            movies[mid]["directors"].append(dict(directors[did]))
-    return movies
+def csv_fields(line: str) -> list[str]:
+    """Fields of one line as the default ``csv`` dialect reads them."""
+    return next(csv.reader([line]), [])
 
 
-def pagerank(edges: list[tuple[str, str]], rounds: int = 10) -> dict[str, float]:
-    """Ten rounds with every dangling vertex linked to all other vertices."""
-    verts = sorted({v for e in edges for v in e})
-    n = len(verts)
-    adj = {v: [] for v in verts}
-    for s, d in edges:
-        adj[s].append(d)
-    for v in verts:
-        if not adj[v]:
-            adj[v] = [u for u in verts if u != v]
-    r = {v: 1.0 for v in verts}
-    for _ in range(rounds):
-        nxt = {v: 0.10 for v in verts}
-        for v in verts:
-            nxt[v] += 0.05 * r[v]
-            if adj[v]:
-                share = 0.85 * r[v] / len(adj[v])
-                for u in adj[v]:
-                    nxt[u] += share
-        r = nxt
-    return {v: r[v] / n for v in verts}
+def records(lines: list[tuple[int, str]], kind: str) -> list[tuple[int, list[str]]]:
+    """Position and stripped fields of the lines that are long enough."""
+    split = [(line_no, [field.strip() for field in csv_fields(line)]) for line_no, line in sorted(lines)]
+    return [(line_no, fields) for line_no, fields in split if len(fields) >= MINIMUM[kind]]
+
+
+def matrix_ranks(edges: list[tuple[str, str]], rounds: int | None = 10) -> dict[str, float]:
+    """Ranks after some rounds, or the settled ranks without ``rounds``."""
+    names, ends = np.unique(np.array(edges), return_inverse=True)
+    source, target = ends.reshape(-1, 2).T
+    n = len(names)
+    follow = np.zeros((n, n))
+    np.add.at(follow, (target, source), 1.0)
+    out = follow.sum(0)
+    follow[:, out == 0] = (1 - np.eye(n))[:, out == 0]
+    follow /= np.maximum(follow.sum(0), 1)
+    # One more coordinate, always 1, carries the constant share of each round.
+    step = np.block([[0.05 * np.eye(n) + 0.85 * follow, np.full((n, 1), 0.10)], [np.zeros((1, n)), np.ones((1, 1))]])
+    if rounds is None:
+        ranks = np.linalg.solve(np.eye(n) - step[:n, :n], step[:n, n])
+    else:
+        ranks = (np.linalg.matrix_power(step, rounds) @ np.ones(n + 1))[:n]
+    return dict(zip(names.tolist(), (ranks / n).tolist()))

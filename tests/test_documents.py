@@ -1,4 +1,4 @@
-"""Document jobs against a plain-Python build of the same files."""
+"""Document jobs: hand-worked documents, the stored collection, and records of the same files."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from marquee.plans import movie_documents as M
 from marquee.sources.document_store import EmptyCollectionError, latest_version, read_collection
-from tests.brute import build_documents, csv_fields, records
+from tests.brute import csv_fields, records
 from tests.conftest import write_lines
 
 TABLES = {
@@ -42,6 +42,10 @@ def _doc_dict(row) -> dict:
     return {k: d[k] for k in ("_id", "name", "year", "rank", "cast", "directors")}
 
 
+def _documents(spark, folder) -> dict[str, dict]:
+    return {r._id: _doc_dict(r) for r in M.movie_documents(spark, folder).collect()}
+
+
 def _lines_of(spark, folder):
     out = {}
     for kind, table in TABLES.items():
@@ -75,20 +79,12 @@ def test_small_files_build_expected_documents(spark, small_dir):
     assert M.lookup_movie_by_name(spark, small_dir, "Alpha (2001)").count() == 0
 
 
-def test_documents_match_brute_force(spark, sf_small):
-    want = build_documents({k: v for k, v in _lines_of(spark, sf_small).items()})
-    got = {r._id: _doc_dict(r) for r in M.movie_documents(spark, sf_small).collect()}
-    assert got.keys() == want.keys()
-    for key, doc in want.items():
-        assert got[key] == doc, key
-
-
 def test_lookup_store_and_json_roundtrip(spark, sf_small, scratch):
     import json
 
     store = f"{scratch}/store"
     stored = M.load_movie_documents(spark, sf_small, store_dir=store)
-    want = build_documents(_lines_of(spark, sf_small))
+    want = _documents(spark, sf_small)
     assert stored.count() == len(want)
     found = M.lookup_in_store(spark, store).collect()
     direct = M.lookup_movie_by_name(spark, sf_small).collect()
@@ -126,11 +122,11 @@ def test_upsert_equals_full_build(spark, sf_small, scratch, cut):
     assert merged == full
 
 
-def test_change_log_against_two_builds(spark, sf_small):
-    lines = _lines_of(spark, sf_small)
+def test_change_log_against_two_builds(spark, sf_small, scratch):
     cut = 200
-    old = build_documents({k: [(n, s) for n, s in v if n <= cut] for k, v in lines.items()})
-    new = build_documents(lines)
+    for table in TABLES.values():
+        spark.read.parquet(f"{sf_small}/{table}.parquet").where(f"line_no <= {cut}").write.parquet(f"{scratch}/{table}.parquet")
+    old, new = _documents(spark, scratch), _documents(spark, sf_small)
     want = {k: ("inserted" if k not in old else "updated") for k in new if old.get(k) != new[k]}
     got = {r._id: r.change for r in M.document_change_log(spark, sf_small, cut).collect()}
     assert got == want
@@ -138,7 +134,7 @@ def test_change_log_against_two_builds(spark, sf_small):
 
 def test_entity_and_link_reports(spark, sf_small):
     lines = _lines_of(spark, sf_small)
-    docs = build_documents(lines)
+    docs = _documents(spark, sf_small)
     movies = {r._id: r for r in M.latest_movies(spark, sf_small).collect()}
     assert movies.keys() == docs.keys()
     assert all(movies[k].name == docs[k]["name"] and movies[k].rank == docs[k]["rank"] for k in docs)

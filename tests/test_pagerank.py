@@ -1,4 +1,4 @@
-"""PageRank: exact small cases, brute force on real lines, resume and fixed point."""
+"""PageRank: exact small cases, matrix powers on real lines, resume and fixed point."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from marquee.operators.pagerank import RankWeights, RoundsInterrupted, iterate, pagerank, prepare_graph
 from marquee.plans import link_graph
 from marquee.sources.edges import read_edges
-from tests.brute import pagerank as brute_pagerank
+from tests.brute import matrix_ranks
 from tests.conftest import write_lines
 
 # Cases with values computed from the recurrence in exact fractions.
@@ -51,10 +51,10 @@ def test_weights_must_sum_to_one():
         RankWeights(0.1, 0.85, 0.10)
 
 
-def test_matches_brute_force_on_link_lines(spark, sf_small):
+def test_matches_matrix_powers_on_link_lines(spark, sf_small):
     edges = read_edges(spark, sf_small)
     pairs = [(r.src, r.dst) for r in edges.collect()]
-    want = brute_pagerank(pairs)
+    want = matrix_ranks(pairs)
     got = {r.id: r.page_rank for r in link_graph.pagerank_job(spark, sf_small).collect()}
     assert got.keys() == want.keys()
     assert max(abs(got[v] - want[v]) for v in want) < 1e-12
@@ -92,7 +92,7 @@ def test_fixed_point_is_a_fixed_point(spark, scratch):
     write_lines(spark, scratch, "link_lines", ["1 2", "2 1", "3 1", "1 4", "4 4", "5 1"])
     out = link_graph.pagerank_to_fixed_point(spark, scratch).collect()
     got = {r.id: r.page_rank for r in out}
-    again = brute_pagerank([("1", "2"), ("2", "1"), ("3", "1"), ("1", "4"), ("4", "4"), ("5", "1")], rounds=400)
+    again = matrix_ranks([("1", "2"), ("2", "1"), ("3", "1"), ("1", "4"), ("4", "4"), ("5", "1")], rounds=None)
     assert max(abs(got[v] - again[v]) for v in got) < 1e-12
     assert all(r.rounds >= 1 for r in out)
 
@@ -123,3 +123,10 @@ def test_audit_flags(spark, scratch):
     row = link_graph.audit_ranks(spark, scratch).first()
     assert row.n_ranked == 1 and row.missing == 0 and row.extra == 0
     assert row.sum_ok and not row.in_range and not row.differentiated
+
+
+def test_unsettled_ranks_are_an_error(spark):
+    graph = prepare_graph(_edges(spark, [("0", "1"), ("1", "0"), ("2", "0")]))
+    with pytest.raises(RuntimeError, match="still change"):
+        iterate(graph, None, tolerance=1e-12, max_rounds=2)
+    graph.release()

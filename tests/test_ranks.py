@@ -8,9 +8,9 @@ from marquee.plans import link_graph as L
 from marquee.plans import rank_report as R
 from tests.conftest import write_lines
 
-# Four ranks and four names made up for the test, plus odd lines.
-RANKS = ["0 0.10", "1 0.20", "2 0.30", "3 0.40"]
-NAMES = ["0 Adam", "1 Lisa", "2 Bert", "3 Ralph"]
+# Ranks and names made up for the test: a tie at the top, a padded id, a name of two words.
+RANKS = ["2\t0.3", " 05  4.0E-1 ", "9 0.4 spare", "14 1e-3"]
+NAMES = ["2 Noor", "5 Ilse Maria", "9 Tam", "14 Ōe"]
 
 
 @pytest.fixture()
@@ -28,13 +28,13 @@ def test_lookups(spark, small):
 
     assert [r.page_rank for r in R.rank_of_vertex(spark, small).collect()] == [as_float(0.3)]
     top = R.top_ranked_vertex(spark, small).first()
-    assert (top.id, top.page_rank) == (3, as_float(0.4))
+    assert (top.id, top.page_rank) == (5, as_float(0.4))
 
 
 def test_export_csv_round_trip(spark, small, scratch):
     out = f"{scratch}/csv"
     rows = R.rank_names_export(spark, small, out_dir=out).collect()
-    assert sorted((r.id, r.name) for r in rows) == [(0, "Adam"), (1, "Lisa"), (2, "Bert"), (3, "Ralph")]
+    assert sorted((r.id, r.name) for r in rows) == [(2, "Noor"), (5, "Ilse"), (9, "Tam"), (14, "Ōe")]
     header = spark.read.text(out).collect()[0].value
     assert header == "id,name,page_rank"
     assert spark.catalog.tableExists("pageranks") and spark.catalog.tableExists("names")
@@ -77,7 +77,7 @@ def test_bad_rank_line_fails(spark, scratch):
 def test_report_answers_the_lookups(spark, small, scratch):
     report = R.report(spark, R.parse_rank_lines(spark, small), R.parse_name_lines(spark, small), f"{scratch}/csv")
     assert [round(r.page_rank, 6) for r in report.rank_of_vertex.collect()] == [0.3]
-    assert [(r.id, round(r.page_rank, 6)) for r in report.top_ranked] == [(3, 0.4)]
+    assert [(r.id, round(r.page_rank, 6)) for r in report.top_ranked] == [(5, 0.4)]
 
 
 def test_text_files_read_with_invalid_bytes_replaced(spark, scratch):
@@ -92,3 +92,12 @@ def test_text_files_read_with_invalid_bytes_replaced(spark, scratch):
         f.write(b"1 Caf\xe9 extra\r\n2\tBo\n")
     rows = {r.id: r.name for r in parse_name_text(read_text_lines(spark, path)).collect()}
     assert rows == {1: "Caf�", 2: "Bo"}
+
+
+@pytest.mark.parametrize("bad", ["3 abc", "x 0.5"])
+@pytest.mark.parametrize("job", [R.rank_of_vertex, R.ranks_without_names, R.top_k_named_ranks, R.top_ranked_vertex])
+def test_any_bad_rank_line_fails_every_job(spark, scratch, bad, job):
+    write_lines(spark, scratch, "rank_lines", ["2 0.5", "4 0.1", bad])
+    write_lines(spark, scratch, "name_lines", ["2 Noor"])
+    with pytest.raises(Exception, match="not a number|32-bit integer"):
+        job(spark, scratch).collect()
