@@ -125,6 +125,19 @@ def _attach(parents: DataFrame, arrays: DataFrame, name: str, entry_type: T.Stru
     return joined.select(*cols, F.coalesce(F.col(name), _empty_array(entry_type)).alias(name))
 
 
+def only_movies(
+    only_ids: DataFrame, movies: DataFrame, cast_records: DataFrame, link_records: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Movies, cast links and director links cut down to the movies of ``only_ids(_id)``."""
+    ids = only_ids.select("_id").distinct()
+    mids = ids.withColumnRenamed("_id", "mid")
+    return (
+        movies.join(ids, "_id", "left_semi"),
+        cast_records.join(mids, "mid", "left_semi"),
+        link_records.join(mids, "mid", "left_semi"),
+    )
+
+
 def build_documents(
     movies: DataFrame,
     persons: DataFrame,
@@ -144,12 +157,9 @@ def build_documents(
     first would multiply cast by directors) and each arrives grouped by movie
     id, so the final joins reuse that partitioning.
     """
-    header = movies.select("_id", "name", "year", "rank")
     if only_ids is not None:
-        ids = only_ids.select("_id").distinct()
-        header = header.join(ids, "_id", "left_semi")
-        cast_records = cast_records.join(ids.withColumnRenamed("_id", "mid"), "mid", "left_semi")
-        link_records = link_records.join(ids.withColumnRenamed("_id", "mid"), "mid", "left_semi")
+        movies, cast_records, link_records = only_movies(only_ids, movies, cast_records, link_records)
+    header = movies.select("_id", "name", "year", "rank")
     cast_arrays = collect_in_order(resolve_cast(cast_records, persons), "mid", cast_entry(), "cast")
     dir_arrays = collect_in_order(resolve_directors(link_records, directors), "mid", director_entry(), "directors")
     docs = header.join(cast_arrays.withColumnRenamed("mid", "_id"), "_id", "left").join(
@@ -165,15 +175,32 @@ def build_documents(
     )
 
 
-def documents_without_links(movies: DataFrame) -> DataFrame:
-    """Documents when only the movie file exists: both arrays empty."""
-    return movies.select(
-        "_id",
-        "name",
-        "year",
-        "rank",
-        _empty_array(CAST_ENTRY).alias("cast"),
-        _empty_array(DIRECTOR_ENTRY).alias("directors"),
+def count_cast(cast_records: DataFrame, persons: DataFrame) -> DataFrame:
+    """``_id, cast_count``: cast entries a movie's document embeds, without gathering them."""
+    known = cast_records.select("mid", "pid").join(persons.select("pid"), "pid", "left_semi")
+    return known.groupBy(F.col("mid").alias("_id")).agg(F.count(F.lit(1)).cast("int").alias("cast_count"))
+
+
+def build_summaries(
+    movies: DataFrame,
+    persons: DataFrame,
+    directors: DataFrame,
+    cast_records: DataFrame,
+    link_records: DataFrame,
+    only_ids: DataFrame | None = None,
+) -> DataFrame:
+    """What :func:`summarize` gives for the documents of the same records.
+
+    Cast entries are only counted, with partial counts before the shuffle.
+    """
+    if only_ids is not None:
+        movies, cast_records, link_records = only_movies(only_ids, movies, cast_records, link_records)
+    casts = count_cast(cast_records, persons)
+    docs = embed_directors(movies, resolve_directors(link_records, directors))
+    joined = movies.select("_id", "name", "year", "rank").join(docs, "_id").join(casts, "_id", "left")
+    return joined.select(
+        "_id", "name", "year", "rank", director_names(F.col("directors")).alias("directors"),
+        F.coalesce("cast_count", F.lit(0)).alias("cast_count"),
     )
 
 
@@ -215,9 +242,14 @@ def audit(docs: DataFrame) -> DataFrame:
     )
 
 
-def largest_casts(docs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` documents with the largest cast; ties to the smaller ``_id``."""
-    counted = docs.select("_id", "name", array_count(F.col("cast")).alias("cast_count"))
+def find_by_names(docs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Every document whose name equals one of ``titles(name)`` exactly, once."""
+    return docs.join(titles.select("name").distinct(), "name", "left_semi").select(*DOCUMENT_COLUMNS)
+
+
+def largest_casts(movies: DataFrame, casts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies with the largest cast of ``casts(_id, cast_count)``; ties to the smaller ``_id``."""
+    counted = movies.select("_id", "name").join(casts, "_id", "left").withColumn("cast_count", F.coalesce("cast_count", F.lit(0)))
     top = counted.orderBy(F.desc("cast_count"), F.asc("_id")).limit(k)
     w = Window.orderBy(F.desc("cast_count"), F.asc("_id"))
     return top.select(F.row_number().over(w).cast("int").alias("pos"), "_id", "name", "cast_count")

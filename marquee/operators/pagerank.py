@@ -13,13 +13,14 @@ closed form of linking it to all other vertices, so those N - 1 edges per
 dangling vertex are never built.  Total rank stays N; results are reported
 as ``r(v) / N``.
 
-Execution plan, designed so the edge table is shuffled once per run, not
-once per round:
-
-* parallel edges collapse into ``(src, dst, w)``; the edge table is written
-  once to shared storage bucketed by ``src``, and every round's ranks are
-  written bucketed by ``id`` into the same number of buckets, so the join of
-  edges and ranks moves neither table;
+Execution plan, designed so the edge table is shuffled before the first
+round and never again:
+
+* parallel edges collapse into ``(src, dst, w)``, grouped by both ends so that
+  a source with very many links is spread over all tasks; the edge table is
+  then written once to shared storage bucketed by ``src``, and every round's
+  ranks are written bucketed by ``id`` into the same number of buckets, so the
+  join of edges and ranks moves neither table;
 * each round joins the previous ranks to the edges, adds every vertex's own
   term, aggregates contributions by target with a map-side partial sum (hub
   targets are pre-combined), and is written to a round folder under the
@@ -35,6 +36,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -70,9 +72,26 @@ class RoundStats:
     l1_change: float
 
 
+@dataclass(frozen=True)
+class SavedRound:
+    """A finished round on shared storage, with all that the next one needs."""
+
+    round: int
+    path: str  # files of ROUND_SCHEMA
+    dangling_total: float  # rank held by vertices with no out-edge
+
+
+#: A stored round: vertex, out-degree, rank, and rank one round before.
+ROUND_SCHEMA = "id string, deg bigint, r double, prev double"
+
+
 @dataclass
 class RankGraph:
-    """A graph prepared for repeated rounds, stored bucketed by source."""
+    """A graph prepared for repeated rounds, stored bucketed by source.
+
+    Use it in a ``with`` block: leaving the block releases it, also when a run
+    stops half-way.
+    """
 
     edges: DataFrame  # src, dst, w (w = number of parallel lines), bucketed by src
     hot_edges: DataFrame | None  # the same columns, for very high out-degree sources
@@ -85,6 +104,12 @@ class RankGraph:
     work_dir: str
     tables: list[str]
 
+    def __enter__(self) -> RankGraph:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.release()
+
     def release(self) -> None:
         """Drop the graph's tables and cached vertices, and remove its folders."""
         spark = self.vertices.sparkSession
@@ -121,20 +146,19 @@ def prepare_graph(
 ) -> RankGraph:
     """Collapse, classify and store the edges of ``edges(src, dst)``.
 
-    The input is read and shuffled once: hash-partitioned by ``src`` and
-    collapsed to ``(src, dst, w)`` inside those partitions, then written to
-    shared storage bucketed by ``src``.  The vertex table is derived from the
-    collapsed edges, with one small action for the counts.  Edges of hot
-    sources (out-degree above ``hot_threshold``) are kept apart and spread by
-    ``dst``; only they cross the network again.
+    The input is read once and collapsed to ``(src, dst, w)`` by both ends,
+    with partial counts before the shuffle.  The vertex table is derived from
+    the collapsed edges, with one small action for the counts.  Edges of hot
+    sources (out-degree above ``hot_threshold``) are set apart and spread by
+    ``dst``; only the others are brought together by ``src`` and written to
+    shared storage bucketed by it, so no task receives all edges of a hot
+    source.
     """
     spark = edges.sparkSession
     p = _partitions(spark, partitions)
     folder = (work_dir or new_work_dir(spark, "pagerank-graph")).rstrip("/")
     pairs = (
-        edges.select("src", "dst")
-        .repartition(p, "src")
-        .groupBy("src", "dst")
+        edges.groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("w"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -163,7 +187,7 @@ def prepare_graph(
         pairs.join(hot_ids, "src", "left_semi").repartition(p, "dst").write.parquet(f"{folder}/hot-edges")
         hot_edges = spark.read.parquet(f"{folder}/hot-edges")
         cold = pairs.join(hot_ids, "src", "left_anti")
-    stored, name = write_bucketed(cold, "src", p, f"{folder}/edges")
+    stored, name = write_bucketed(cold.repartition(p, "src"), "src", p, f"{folder}/edges")
     pairs.unpersist()
     return RankGraph(stored, hot_edges, verts, n, e, n_dangling, threshold, p, folder, [name])
 
@@ -220,7 +244,7 @@ def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
 
 
 def write_round(ranks: DataFrame, path: str, k: int, n: int, buckets: int) -> tuple[RoundStats, DataFrame, str]:
-    """Write one round's ``id, deg, r`` to ``path``, bucketed by ``id``.
+    """Write one round's ``id, deg, r, prev`` to ``path``, bucketed by ``id``.
 
     The round's figures are gathered by the same job with ``observe``.
     Returns the figures, the stored round and its table name.
@@ -234,7 +258,7 @@ def write_round(ranks: DataFrame, path: str, k: int, n: int, buckets: int) -> tu
         F.coalesce(F.max(change), F.lit(0.0)).alias("maxc"),
         F.coalesce(F.sum(change), F.lit(0.0)).alias("l1"),
     )
-    stored, name = write_bucketed(watched.select("id", "deg", "r"), "id", buckets, path)
+    stored, name = write_bucketed(watched, "id", buckets, path)
     return _observed_stats(obs, k, n), stored, name
 
 
@@ -245,9 +269,8 @@ def iterate(
     tolerance: float | None = None,
     max_rounds: int = 10_000,
     work_dir: str | None = None,
-    start: DataFrame | None = None,
-    start_round: int = 0,
-    keep_rounds: bool = False,
+    start: SavedRound | None = None,
+    on_round: Callable[[SavedRound], None] | None = None,
     stop_after: int | None = None,
 ) -> tuple[DataFrame, list[RoundStats]]:
     """Run rounds; returns the final ``id, deg, r`` ranks and per-round stats.
@@ -259,10 +282,11 @@ def iterate(
     storage, bucketed by vertex like the edges, so the next round joins the
     two without moving either: that write also cuts the lineage, so a lost
     executor costs at most one round.  The final round is returned as plain
-    files, without its catalog entry.  Earlier rounds written by this run are removed as the next
-    one lands, unless ``keep_rounds`` is set (used to resume a stopped run).
-    ``stop_after`` ends the run after that many rounds of this call, as a
-    stopped job would.
+    files, without its catalog entry.  Earlier rounds written by this run are
+    removed as the next one lands, unless ``on_round`` is given: it is called
+    with each finished round, and their files stay.  ``start`` is such a round
+    of an earlier run to go on from.  ``stop_after`` ends the run after that
+    many rounds of this call, as a stopped job would.
     """
     if graph.n == 0:
         return initial_ranks(graph), []
@@ -272,11 +296,10 @@ def iterate(
         ranks = initial_ranks(graph)
         dangling_total = float(graph.n_dangling)
     else:
-        ranks = start.select("id", "deg", "r")
-        dangling_total = float(ranks.agg(F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("r"))), F.lit(0.0))).first()[0])
-    schema = ranks.schema
+        ranks = spark.read.schema(ROUND_SCHEMA).parquet(start.path)
+        dangling_total = start.dangling_total
     history: list[RoundStats] = []
-    k = start_round
+    k = 0 if start is None else start.round
     limit = rounds if tolerance is None else max_rounds
     written: str | None = None
     table: str | None = None
@@ -287,17 +310,19 @@ def iterate(
             if stop_after is not None and done_here >= stop_after:
                 raise RoundsInterrupted(k)
             k += 1
-            path = round_path(folder, k)
+            path = f"{folder}/round-{k:05d}-{uuid.uuid4().hex[:8]}"
             stats, stored, name = write_round(rank_step(graph, ranks, dangling_total, weights), path, k, graph.n, graph.partitions)
             if table is not None:
                 drop_bucketed(spark, table)
-            if written is not None and not keep_rounds:
+            if written is not None and on_round is None:
                 remove_own(spark, written)
             written, table = path, name
             done_here += 1
             ranks = stored
             dangling_total = stats.dangling_mass * graph.n
             history.append(stats)
+            if on_round is not None:
+                on_round(SavedRound(k, path, dangling_total))
             settled = tolerance is not None and stats.l1_change <= tolerance
             if settled:
                 break
@@ -307,7 +332,7 @@ def iterate(
         if table is not None:
             drop_bucketed(spark, table)
     if written is not None:
-        ranks = spark.read.schema(schema).parquet(written)
+        ranks = spark.read.schema(ROUND_SCHEMA).parquet(written)
     return ranks, history
 
 
@@ -319,10 +344,6 @@ class RoundsInterrupted(RuntimeError):
         self.finished = finished
 
 
-def round_path(folder: str, k: int) -> str:
-    return f"{folder}/round-{k:05d}"
-
-
 def normalized(ranks: DataFrame, n: int) -> DataFrame:
     """``id, page_rank = r / N``."""
     return ranks.select("id", (F.col("r") / F.lit(float(max(n, 1)))).alias("page_rank"))
@@ -336,9 +357,6 @@ def pagerank(
     hot_threshold: int | None = None,
 ) -> DataFrame:
     """``id, page_rank`` after exactly ``rounds`` rounds over ``edges(src, dst)``."""
-    graph = prepare_graph(edges, partitions, hot_threshold)
-    try:
+    with prepare_graph(edges, partitions, hot_threshold) as graph:
         ranks, _ = iterate(graph, rounds, weights)
-    finally:
-        graph.release()
     return normalized(ranks, graph.n)

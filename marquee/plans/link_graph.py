@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from marquee.operators import graph as G
 from marquee.operators import pagerank as PR
 from marquee.operators import ranks as R
+from marquee.sources.document_store import latest_version
 from marquee.sources.edges import read_edges
 from marquee.sources.lines import read_line_table, table_path
 from marquee.sources.rank_text import parse_rank_text
-from marquee.sources.storage import exists, list_children, new_work_dir, remove_own
+from marquee.sources.storage import exists, list_children, new_work_dir, remove_own, version_name
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -103,9 +104,8 @@ def pagerank_one_round(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pagerank_round_trace(spark: SparkSession, source_dir: str, rounds: int = 10) -> DataFrame:
     """``round, total, dangling_mass, max_change`` for each of the rounds."""
-    graph = PR.prepare_graph(read_edges(spark, source_dir))
-    _, history = PR.iterate(graph, rounds)
-    graph.release()
+    with PR.prepare_graph(read_edges(spark, source_dir)) as graph:
+        _, history = PR.iterate(graph, rounds)
     rows = [(h.round, h.total, h.dangling_mass, h.max_change) for h in history]
     return spark.createDataFrame(rows, "round int, total double, dangling_mass double, max_change double")
 
@@ -117,18 +117,48 @@ def pagerank_to_fixed_point(spark: SparkSession, source_dir: str, tolerance: flo
     round, so stopping once that change is ``tolerance`` leaves every value
     within ``9 * tolerance`` of the fixed point.
     """
-    graph = PR.prepare_graph(read_edges(spark, source_dir))
-    ranks, history = PR.iterate(graph, None, tolerance=tolerance)
-    graph.release()
+    with PR.prepare_graph(read_edges(spark, source_dir)) as graph:
+        ranks, history = PR.iterate(graph, None, tolerance=tolerance)
     return PR.normalized(ranks, graph.n).withColumn("rounds", F.lit(len(history)).cast("int"))
 
 
-def _snapshot_edges(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
-    """The graph this run works on: copied once into the state folder."""
-    snapshot = f"{state_dir}/graph"
-    if not exists(spark, f"{snapshot}/_SUCCESS"):
-        read_edges(spark, source_dir).select("src", "dst").write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def rank_stability_across_rounds(spark: SparkSession, source_dir: str, rounds: int = 10) -> DataFrame:
+    """``id, round, page_rank, growth``: every vertex's rank at each round.
+
+    ``growth`` is the rank over that of the round before (1 for a vertex at
+    rest).  The rounds are read back as they were saved, so nothing is joined.
+    """
+    saved: list[PR.SavedRound] = []
+    with PR.prepare_graph(read_edges(spark, source_dir)) as graph:
+        PR.iterate(graph, rounds, on_round=saved.append)
+    out = spark.createDataFrame([], "id string, round int, page_rank double, growth double")
+    for done in saved:
+        ranks = spark.read.schema(PR.ROUND_SCHEMA).parquet(done.path)
+        out = out.unionByName(
+            ranks.select(
+                "id",
+                F.lit(done.round).alias("round"),
+                (F.col("r") / F.lit(float(graph.n))).alias("page_rank"),
+                (F.col("r") / F.col("prev")).alias("growth"),
+            )
+        )
+    return out
+
+
+def _unfinished_run(spark: SparkSession, state_dir: str) -> str | None:
+    """The newest run in ``state_dir`` if it has its copy of the graph but no result yet."""
+    started = [n for n in list_children(spark, state_dir) if exists(spark, f"{state_dir}/{n}/graph/_SUCCESS")]
+    if not started or latest_version(spark, f"{state_dir}/{started[-1]}/result") is not None:
+        return None
+    return f"{state_dir}/{started[-1]}"
+
+
+def _last_round(spark: SparkSession, run: str) -> PR.SavedRound | None:
+    """The newest round of a run whose record is complete."""
+    for name in reversed(list_children(spark, f"{run}/finished")):
+        if exists(spark, f"{run}/finished/{name}/_SUCCESS"):
+            return PR.SavedRound(**spark.read.parquet(f"{run}/finished/{name}").first().asDict())
+    return None
 
 
 def pagerank_resume(
@@ -140,31 +170,42 @@ def pagerank_resume(
 ) -> DataFrame:
     """Ten-round PageRank that a restart continues from its last finished round.
 
-    The edge list is copied into ``state_dir`` on the first start, and every
-    round's ranks are saved there as ``round-<k>``.  A restart reuses the copy
-    (the graph the run started with) and continues after the newest complete
-    round.  Once the result is written, the saved rounds this run made are
-    removed.  ``stop_after`` stops a run after that many rounds, as a crash
-    would.
+    Each run has its own folder in ``state_dir``: a copy of the edge list as it
+    was at the first start, the rounds, a record of each finished round (its
+    number, files and dangling rank), and the result.  A start goes on with the
+    newest run if that has no result yet, from its last recorded round; what a
+    crash left half-written has no record and is not read.  After a finished
+    run, a start begins anew with the present edge list.
+
+    Once the result is written, the copy and the rounds made by this call are
+    removed.  Those that an earlier, stopped call made are never read again and
+    stay for the owner of ``state_dir`` to delete.  ``stop_after`` stops a run
+    after that many rounds, as a crash would.
     """
     state = (state_dir or new_work_dir(spark, "pagerank-resume")).rstrip("/")
-    edges = _snapshot_edges(spark, source_dir, state)
-    graph = PR.prepare_graph(edges)
-    done = sorted(
-        n for n in list_children(spark, state) if n.startswith("round-") and exists(spark, f"{state}/{n}/_SUCCESS")
-    )
-    start, start_round = None, 0
-    if done:
-        start_round = int(done[-1].split("-")[1])
-        start = spark.read.parquet(f"{state}/{done[-1]}")
-    ranks, _ = PR.iterate(
-        graph, rounds, work_dir=state, start=start, start_round=start_round, keep_rounds=True, stop_after=stop_after
-    )
-    result = f"{state}/result"
-    PR.normalized(ranks, graph.n).write.mode("overwrite").parquet(result)
-    graph.release()
-    for k in range(start_round + 1, rounds + 1):
-        remove_own(spark, PR.round_path(state, k))
+    run = _unfinished_run(spark, state)
+    made: list[str] = []
+    if run is None:
+        run = f"{state}/{version_name()}"
+        read_edges(spark, source_dir).select("src", "dst").write.parquet(f"{run}/graph")
+        made.append(f"{run}/graph")
+
+    def record(done: PR.SavedRound) -> None:
+        path = f"{run}/finished/{done.round:05d}-{version_name()}"
+        row = spark.createDataFrame([(done.round, done.path, done.dangling_total)], "round int, path string, dangling_total double")
+        row.coalesce(1).write.parquet(path)
+        made.extend([done.path, path])
+
+    last = _last_round(spark, run)
+    with PR.prepare_graph(spark.read.parquet(f"{run}/graph")) as graph:
+        if last is not None and last.round >= rounds:
+            ranks = spark.read.schema(PR.ROUND_SCHEMA).parquet(last.path)
+        else:
+            ranks, _ = PR.iterate(graph, rounds, work_dir=f"{run}/rounds", start=last, on_round=record, stop_after=stop_after)
+        result = f"{run}/result/{version_name()}"
+        PR.normalized(ranks, graph.n).write.parquet(result)
+    for path in made:
+        remove_own(spark, path)
     return spark.read.parquet(result)
 
 

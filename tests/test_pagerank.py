@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators.pagerank import RankWeights, RoundsInterrupted, iterate, pagerank, prepare_graph
 from marquee.plans import link_graph
@@ -130,3 +133,37 @@ def test_unsettled_ranks_are_an_error(spark):
     with pytest.raises(RuntimeError, match="still change"):
         iterate(graph, None, tolerance=1e-12, max_rounds=2)
     graph.release()
+
+
+def test_resume_survives_a_crash_and_starts_anew_when_finished(spark, scratch):
+    write_lines(spark, scratch, "link_lines", ["0 1", "1 0", "2 0", "0 3"])
+    state = f"{scratch}/state"
+    tables = {t.name for t in spark.catalog.listTables()}
+    with pytest.raises(RoundsInterrupted):
+        link_graph.pagerank_resume(spark, scratch, state_dir=state, stop_after=2)
+    (run,) = os.listdir(state)
+    # A half-written round and its unfinished record, as a crash inside a round leaves them.
+    os.makedirs(f"{state}/{run}/rounds/round-00003-00000000")
+    os.makedirs(f"{state}/{run}/finished/00003-v0")
+    got = {r.id: r.page_rank for r in link_graph.pagerank_resume(spark, scratch, state_dir=state).collect()}
+    want = matrix_ranks([("0", "1"), ("1", "0"), ("2", "0"), ("0", "3")])
+    assert got.keys() == want.keys() and max(abs(got[v] - want[v]) for v in want) < 1e-12
+    write_lines(spark, scratch, "link_lines", ["a b"])
+    again = link_graph.pagerank_resume(spark, scratch, state_dir=state)
+    assert {r.id for r in again.collect()} == {"a", "b"}
+    assert {t.name for t in spark.catalog.listTables()} == tables
+
+
+def test_rank_of_every_round(spark, scratch):
+    write_lines(spark, scratch, "link_lines", ["0 1", "0 2", "2 3"])
+    rows = {(r.id, r.round): r for r in link_graph.rank_stability_across_rounds(spark, scratch).collect()}
+    assert len(rows) == 40
+    assert abs(rows["0", 1].growth - 0.716666666667) < 1e-11 and abs(rows["0", 2].growth - 1.036240310078) < 1e-11
+    assert all(abs(sum(rows[v, k].page_rank for v in "0123") - 1) < 1e-12 for k in range(1, 11))
+
+
+def test_edges_of_a_hot_source_are_spread(spark):
+    edges = _edges(spark, [("hub", str(i)) for i in range(2000)] + [("1", "hub")])
+    with prepare_graph(edges, partitions=4, hot_threshold=100) as graph:
+        assert graph.hot_edges.groupBy(F.input_file_name()).count().count() == 4
+        assert graph.edges.count() == 1
