@@ -28,7 +28,7 @@ from marquee.operators import documents as D
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
 from marquee.sources.document_store import latest_version, read_collection, require_documents, write_collection
-from marquee.sources.lines import empty_lines
+from marquee.sources.lines import empty_lines, read_line_table, read_optional_text_lines, read_text_lines, table_path
 from marquee.sources.movie_files import (
     CAST,
     DIRECTOR,
@@ -69,6 +69,16 @@ class MovieLines:
                 tables[spec.kind] = empty_lines(spark)
         return cls(**tables)
 
+    @classmethod
+    def read_text(cls, spark: SparkSession, text_dir: str) -> MovieLines:
+        """Read plain text: a file or folder per table, named like the table; only the movie file must exist."""
+        folder = text_dir.rstrip("/")
+        tables = {}
+        for spec in MOVIE_FILES:
+            read = read_text_lines if spec.required else read_optional_text_lines
+            tables[spec.kind] = read(spark, f"{folder}/{spec.table}")
+        return cls(**tables)
+
     def lines(self, spec: MovieFile) -> DataFrame:
         return getattr(self, spec.kind)
 
@@ -97,10 +107,14 @@ class MovieLines:
     def directors(self) -> DataFrame:
         return self._once("directors", lambda: D.latest_directors(self.records(DIRECTOR)))
 
+    def _tables(self) -> tuple[DataFrame, ...]:
+        return self.movies(), self.persons(), self.directors(), self.records(CAST), self.records(MOVIE_DIRECTOR)
+
     def documents(self, only_ids: DataFrame | None = None) -> DataFrame:
-        return D.build_documents(
-            self.movies(), self.persons(), self.directors(), self.records(CAST), self.records(MOVIE_DIRECTOR), only_ids
-        )
+        return D.build_documents(*self._tables(), only_ids)
+
+    def summaries(self, only_ids: DataFrame | None = None) -> DataFrame:
+        return D.build_summaries(*self._tables(), only_ids)
 
 
 # ------------------------------------------------------------------ parsing
@@ -311,6 +325,17 @@ def load_movie_documents(spark: SparkSession, source_dir: str, store_dir: str |
     return read_collection(spark, target)
 
 
+def load_text_documents(spark: SparkSession, text_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build and store the documents from plain text files, as exports arrive; return the stored rows.
+
+    ``text_dir`` holds a text file, or a folder of part files read in name
+    order, per table (see :meth:`MovieLines.read_text`).
+    """
+    target = store_dir or new_work_dir(spark, "documents")
+    store_documents(MovieLines.read_text(spark, text_dir), target)
+    return read_collection(spark, target)
+
+
 def index_documents_by_name(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the collection clustered by name and read it back whole.
 
@@ -332,19 +357,31 @@ def lookup_movie_by_name(
     """Find one movie by exact title and present it.
 
     With ``store_dir`` the stored collection is searched.  Without it only the
-    documents whose latest name matches are built: the links are cut down to
-    those movie ids before any join or gathering.
+    matching movie with the smallest id is looked at: the links are cut down to
+    it before any join, and its cast is counted, not gathered.
     """
     if store_dir is not None:
         return lookup_in_store(spark, store_dir, title)
     files = MovieLines.read(spark, source_dir)
-    matches = files.movies().where(F.col("name") == F.lit(title)).select("_id")
-    return D.summarize(D.find_by_name(files.documents(only_ids=matches), title))
+    match = files.movies().where(F.col("name") == F.lit(title)).agg(F.min("_id").alias("_id"))
+    return files.summaries(only_ids=match)
+
+
+def lookup_titles_batch(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Present every stored document whose name is one of the asked titles (``title_lines``).
+
+    A title is a whole line, compared exactly.  All titles are answered by one
+    semi join with the collection in ``store_dir``; without it, the collection
+    is stored first.
+    """
+    docs = load_movie_documents(spark, source_dir) if store_dir is None else read_collection(spark, store_dir)
+    asked = read_line_table(spark, table_path(source_dir, "title_lines")).select(F.col("line").alias("name"))
+    return D.summarize(D.find_by_names(docs, asked))
 
 
 def summarize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document flattened to header fields, director names and cast size."""
-    return D.summarize(movie_documents(spark, source_dir))
+    return MovieLines.read(spark, source_dir).summaries()
 
 
 def audit_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +391,8 @@ def audit_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def largest_casts(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` documents with the largest embedded cast."""
-    return D.largest_casts(movie_documents(spark, source_dir), k)
+    files = MovieLines.read(spark, source_dir)
+    return D.largest_casts(files.movies(), D.count_cast(files.records(CAST), files.persons()), k)
 
 
 def documents_without_side_files(spark: SparkSession, source_dir: str) -> DataFrame:

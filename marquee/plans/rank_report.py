@@ -7,8 +7,6 @@ exposed as the views ``pageranks(id, page_rank)`` and ``names(id, name)``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import ranks as R
@@ -63,20 +61,6 @@ def duplicate_name_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.duplicate_name_ids(parse_name_lines(spark, source_dir))
 
 
-@dataclass
-class RankReport:
-    """The answers of the rank report, plus where the CSV went.
-
-    The top row is one row and is fetched; the rows of one id can be many,
-    so that lookup stays a DataFrame, like the join that is exported as CSV.
-    """
-
-    rank_of_vertex: DataFrame
-    top_ranked: list
-    joined: DataFrame
-    csv_dir: str
-
-
 def export_csv(joined: DataFrame, out_dir: str) -> None:
     """Write ``id, name, page_rank`` as CSV with a header row, replacing ``out_dir``."""
     joined.select("id", "name", "page_rank").write.mode("overwrite").option("header", True).csv(out_dir)
@@ -86,18 +70,22 @@ def read_csv_export(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(JOINED_SCHEMA).option("header", True).csv(out_dir)
 
 
-def report(spark: SparkSession, ranks: DataFrame, names: DataFrame, out_dir: str, vertex: int = 2) -> RankReport:
-    """Register the views, answer the lookups and export the join as CSV."""
-    R.register_views(ranks, names)
-    joined = R.join_rank_names(spark)
-    export_csv(joined, out_dir)
-    return RankReport(R.rank_of_vertex(spark, vertex), R.top_ranked(spark).collect(), joined, out_dir)
+def answers_dir(out_dir: str, question: str) -> str:
+    """Where :func:`rank_names_export` puts an answer: 'rank_of_vertex' or 'top_ranked', beside the CSV."""
+    return f"{out_dir.rstrip('/')}-answers/{question}"
+
 
+def rank_names_export(spark: SparkSession, source_dir: str, out_dir: str | None = None, vertex: int = 2) -> DataFrame:
+    """Load rank and name text, answer the lookups, export the join; returns the CSV rows.
 
-def rank_names_export(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load rank and name text, answer the lookups, export the join; returns the CSV rows."""
+    The ranks of ``vertex`` and the top rank row are written as JSON lines to
+    the folders that :func:`answers_dir` names.
+    """
     target = out_dir or new_work_dir(spark, "rank-names-csv")
-    report(spark, parse_rank_lines(spark, source_dir), parse_name_lines(spark, source_dir), target)
+    R.register_views(parse_rank_lines(spark, source_dir), parse_name_lines(spark, source_dir))
+    R.rank_of_vertex(spark, vertex).write.mode("overwrite").json(answers_dir(target, "rank_of_vertex"))
+    R.top_ranked(spark).write.mode("overwrite").json(answers_dir(target, "top_ranked"))
+    export_csv(R.join_rank_names(spark), target)
     return read_csv_export(spark, target)
 
 
@@ -109,6 +97,7 @@ def pagerank_names_export(spark: SparkSession, source_dir: str, work_dir: str |
     """
     work = (work_dir or new_work_dir(spark, "pagerank-names")).rstrip("/")
     write_rank_text(ranks_of(spark, source_dir), f"{work}/ranks")
-    handed = parse_rank_text(read_text_lines(spark, f"{work}/ranks"))
-    report(spark, handed, parse_name_lines(spark, source_dir), f"{work}/csv")
+    handed = parse_rank_text(read_text_lines(spark, f"{work}/ranks", in_order=False))
+    R.register_views(handed, parse_name_lines(spark, source_dir))
+    export_csv(R.join_rank_names(spark), f"{work}/csv")
     return read_csv_export(spark, f"{work}/csv")

@@ -11,37 +11,38 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from marquee.sources.storage import new_work_dir
+
 LINES_SCHEMA = "line_no bigint, line string"
 
+#: Session setting: how many partitions a line table is spread over before parsing.
+READ_PARTITIONS = "spark.marquee.read.partitions"
+
 
 def table_path(source_dir: str, table: str) -> str:
     """Location of a named line table inside a dataset folder."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Give a scan with fewer partitions than the cluster has cores a round-robin split.
-
-    Parsing text is the heaviest per-row work of every job, and a small file
-    stored as one Parquet row group is read by a single task.  Large inputs
-    already arrive in many splits and pass through untouched, so this adds a
-    shuffle only where the data is small.  The split lines are counted with
-    ``observe``; that metrics node also keeps the optimizer from moving
-    parse-dependent filters back below the split, into the single scan task.
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet line table; only the two line columns are kept.
+
+    Parsing text is the heaviest per-row work of every job, and a file stored
+    as one Parquet row group is read by a single task.  The session setting
+    ``spark.marquee.read.partitions`` spreads every line table over that many
+    partitions before it is parsed; unset, the scan stays as it is.  The spread
+    lines are counted with ``observe``, which also keeps the optimizer from
+    moving parse-dependent filters back below the exchange.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    lines = spark.read.schema(LINES_SCHEMA).parquet(path)
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    if partitions is None:
         return lines
-    return lines.repartition(target).observe(f"lines-read-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("lines"))
-
-
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet line table; only the two line columns are kept."""
-    return spread(spark.read.schema(LINES_SCHEMA).parquet(path))
+    return lines.repartition(int(partitions)).observe(f"lines-read-{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("lines"))
 
 
 def empty_lines(spark: SparkSession) -> DataFrame:
@@ -65,14 +66,37 @@ def read_optional_line_table(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
     """Read a plain text file (or a folder of part files) as a line table.
 
-    ``line_no`` comes from ``monotonically_increasing_id`` taken directly on
-    the scan, which increases in file order within each file.  Invalid UTF-8
+    ``line_no`` counts the lines from 1 in file-name order, then by place in
+    the file.  The lines are first stored with the split they came from; the
+    splits' line counts, one row each, are then summed up in order.  With
+    ``in_order=False`` nothing is stored and ``line_no`` is only unique.
+
+    A line ends at a line feed, a carriage return or both.  Invalid UTF-8
     bytes become U+FFFD.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"),
-        F.make_valid_utf8(F.col("value")).alias("line"),
-    )
+    row = F.monotonically_increasing_id()
+    line = F.make_valid_utf8(F.col("value")).alias("line")
+    text = spark.read.text(path)
+    if not in_order:
+        return text.select(row.alias("line_no"), line)
+    stored = new_work_dir(spark, "text-lines")
+    place = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    text.select(*place, row.alias("row"), line).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    counts = rows.groupBy("file", "start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = counts.select("file", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return rows.join(splits, ["file", "start"]).selectExpr("before + row - first + 1 AS line_no", "line")
+
+
+def read_optional_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain text as a line table, treating a missing path as an empty file."""
+    try:
+        return read_text_lines(spark, path)
+    except AnalysisException as err:
+        if _is_missing_path(err):
+            return empty_lines(spark)
+        raise

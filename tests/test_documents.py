@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from marquee.plans import movie_documents as M
 from marquee.sources.document_store import EmptyCollectionError, latest_version, read_collection
-from tests.brute import csv_fields, records
+from tests.brute import csv_fields, matrix_ranks, records
 from tests.conftest import write_lines
 
 TABLES = {
@@ -166,3 +168,36 @@ def test_entity_and_link_reports(spark, sf_small):
     audit = M.audit_documents(spark, sf_small).first()
     assert audit.n_documents == len(docs) and audit.missing_cast == 0 and audit.nonempty
     assert audit.with_cast == sum(1 for d in docs.values() if d["cast"])
+
+
+def test_titles_are_looked_up_in_the_store(spark, small_dir, scratch):
+    M.load_movie_documents(spark, small_dir, store_dir=f"{scratch}/store")
+    write_lines(spark, scratch, "title_lines", ["Beta (2002)", "Beta (2002)", "beta (2002)", "", " Alpha Redux (2001)", "Alpha Redux (2001)"])
+    got = {r._id: (r.name, r.directors, r.cast_count) for r in M.lookup_titles_batch(spark, scratch, f"{scratch}/store").collect()}
+    assert got == {
+        "1": ("Alpha Redux (2001)", "Eli Ray, Dee Fox", 3),
+        "2": ("Beta (2002)", "", 0),
+        "6": ("Beta (2002)", "", 0),
+    }
+
+
+def test_text_files_give_the_documents_of_the_tables(spark, small_dir, scratch):
+    want = {r._id: _doc_dict(r) for r in M.load_movie_documents(spark, small_dir).collect()}
+    for kind, lines in SMALL.items():
+        os.makedirs(f"{scratch}/text/{TABLES[kind]}")
+        # The first file is the shorter one, so order by name differs from order by size.
+        for name, part in (("a.txt", lines[:1]), ("b.txt", lines[1:])):
+            with open(f"{scratch}/text/{TABLES[kind]}/{name}", "w", encoding="utf-8") as f:
+                f.write("".join(f"{line}\n" for line in part))
+    got = {r._id: _doc_dict(r) for r in M.load_text_documents(spark, f"{scratch}/text").collect()}
+    assert got == want
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        M.load_text_documents(spark, f"{scratch}/missing")
+
+
+def test_cast_graph_ranks_both_ends_of_embedded_links(spark, small_dir):
+    got = {r.id: (r.kind, r.page_rank) for r in M.cast_graph_pagerank(spark, small_dir).collect()}
+    # Embedded links: 11-1 twice, 10-1 once; each gives one edge either way.
+    want = matrix_ranks([("p:11", "m:1")] * 2 + [("m:1", "p:11")] * 2 + [("p:10", "m:1"), ("m:1", "p:10")])
+    assert {k: v[0] for k, v in got.items()} == {"p:11": "person", "p:10": "person", "m:1": "movie"}
+    assert max(abs(got[v][1] - want[v]) for v in want) < 1e-12

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from marquee.operators import ranks as R
+from marquee.operators.documents import DOCUMENT_SCHEMA
 from marquee.plans import link_graph, movie_documents, rank_report
-from marquee.sources.document_store import latest_version
+from marquee.sources.document_store import latest_version, write_collection
 
 
 def _plan(df) -> str:
@@ -18,8 +21,23 @@ def test_lookup_in_store_pushes_the_name_filter(spark, sf_small, scratch):
     assert "PushedFilters: [IsNotNull(name), EqualTo(name,Harbor of Lanterns (2001))]" in plan
     assert "TakeOrderedAndProject" in plan
     stored = spark.read.parquet(latest_version(spark, store))
-    names = [r.name for r in stored.collect()]
-    assert names == sorted(names) or len(stored.inputFiles()) > 1
+    spans = stored.groupBy(F.input_file_name()).agg(F.min("name").alias("lo"), F.max("name").alias("hi")).orderBy("lo").collect()
+    assert len(spans) > 1 and all(a.hi <= b.lo for a, b in zip(spans, spans[1:]))
+
+
+def test_documents_of_one_name_lie_in_several_files(spark, scratch):
+    rows = [(f"{i:04d}", "Same Title", "2001", None, [], []) for i in range(400)]
+    path = write_collection(spark.createDataFrame(rows, DOCUMENT_SCHEMA), f"{scratch}/store")
+    assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() > 1
+
+
+def test_casts_are_counted_without_gathering_them(spark, sf_small):
+    for df in (
+        movie_documents.summarize_documents(spark, sf_small),
+        movie_documents.lookup_movie_by_name(spark, sf_small),
+        movie_documents.largest_casts(spark, sf_small),
+    ):
+        assert "gender" not in _plan(df) and "role" not in _plan(df)
 
 
 def test_top_k_is_taken_per_partition(spark, sf_small):

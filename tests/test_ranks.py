@@ -75,9 +75,10 @@ def test_bad_rank_line_fails(spark, scratch):
 
 
 def test_report_answers_the_lookups(spark, small, scratch):
-    report = R.report(spark, R.parse_rank_lines(spark, small), R.parse_name_lines(spark, small), f"{scratch}/csv")
-    assert [round(r.page_rank, 6) for r in report.rank_of_vertex.collect()] == [0.3]
-    assert [(r.id, round(r.page_rank, 6)) for r in report.top_ranked] == [(5, 0.4)]
+    R.rank_names_export(spark, small, out_dir=f"{scratch}/csv")
+    answers = {q: spark.read.json(R.answers_dir(f"{scratch}/csv", q)).collect() for q in ("rank_of_vertex", "top_ranked")}
+    assert [round(r.page_rank, 6) for r in answers["rank_of_vertex"]] == [0.3]
+    assert [(r.id, round(r.page_rank, 6)) for r in answers["top_ranked"]] == [(5, 0.4)]
 
 
 def test_text_files_read_with_invalid_bytes_replaced(spark, scratch):
