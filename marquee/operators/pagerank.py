@@ -77,14 +77,10 @@ class SavedRound:
     """A finished round on shared storage, with all that the next one needs."""
 
     round: int
-    path: str  # files of ROUND_SCHEMA
+    path: str  # Parquet files of id, deg, r and prev, the rank one round before
     dangling_total: float  # rank held by vertices with no out-edge
 
 
-#: A stored round: vertex, out-degree, rank, and rank one round before.
-ROUND_SCHEMA = "id string, deg bigint, r double, prev double"
-
-
 @dataclass
 class RankGraph:
     """A graph prepared for repeated rounds, stored bucketed by source.
@@ -296,7 +292,7 @@ def iterate(
         ranks = initial_ranks(graph)
         dangling_total = float(graph.n_dangling)
     else:
-        ranks = spark.read.schema(ROUND_SCHEMA).parquet(start.path)
+        ranks = spark.read.parquet(start.path)
         dangling_total = start.dangling_total
     history: list[RoundStats] = []
     k = 0 if start is None else start.round
@@ -332,7 +328,7 @@ def iterate(
         if table is not None:
             drop_bucketed(spark, table)
     if written is not None:
-        ranks = spark.read.schema(ROUND_SCHEMA).parquet(written)
+        ranks = spark.read.schema(ranks.schema).parquet(written)
     return ranks, history
 
 

@@ -133,7 +133,7 @@ def rank_stability_across_rounds(spark: SparkSession, source_dir: str, rounds: i
         PR.iterate(graph, rounds, on_round=saved.append)
     out = spark.createDataFrame([], "id string, round int, page_rank double, growth double")
     for done in saved:
-        ranks = spark.read.schema(PR.ROUND_SCHEMA).parquet(done.path)
+        ranks = spark.read.parquet(done.path)
         out = out.unionByName(
             ranks.select(
                 "id",
@@ -199,7 +199,7 @@ def pagerank_resume(
     last = _last_round(spark, run)
     with PR.prepare_graph(spark.read.parquet(f"{run}/graph")) as graph:
         if last is not None and last.round >= rounds:
-            ranks = spark.read.schema(PR.ROUND_SCHEMA).parquet(last.path)
+            ranks = spark.read.parquet(last.path)
         else:
             ranks, _ = PR.iterate(graph, rounds, work_dir=f"{run}/rounds", start=last, on_round=record, stop_after=stop_after)
         result = f"{run}/result/{version_name()}"

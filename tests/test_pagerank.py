@@ -167,3 +167,8 @@ def test_edges_of_a_hot_source_are_spread(spark):
     with prepare_graph(edges, partitions=4, hot_threshold=100) as graph:
         assert graph.hot_edges.groupBy(F.input_file_name()).count().count() == 4
         assert graph.edges.count() == 1
+
+
+def test_vertex_ids_keep_their_type(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
+    assert {r.id: round(r.page_rank, 12) for r in pagerank(edges).collect()} == {1: 0.5, 2: 0.5}
