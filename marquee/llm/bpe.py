@@ -26,7 +26,7 @@ import unicodedata
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +36,6 @@ from pyspark.sql import functions as F
 
 from marquee.llm.texts import read_documents, share_file, small_batches
 
-
-
 #: Letters and numbers of Unicode 16, which the tokenizer knows and Python's tables may lack.
 NEWER = {
     "L": [(0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)],
@@ -63,9 +61,9 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 #: What the tokenizer treats as one word; applied to text without white space.
 WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}{NUMBERS}]+")
-BYTES = [bytes([b]) for b in range(256)]
 CACHED_CHUNKS = 700_000
 LONG_WORD = 200
+SHORT_WORD = 20
 LEXICON_WORDS = 100_000
 
 
@@ -138,17 +136,20 @@ class Lexicon:
         self._first, self._final, self._targets, self._skips, self._starts = tables
         self._ids = at
         self._labels = at + 4 * self._starts[-1]
+        self._entrances: dict[bytes, tuple[int, int]] = {}  # where the first three bytes of a word lead
 
     def find(self, word: bytes) -> bytes | None:
         """The ids of a word, or None if the lexicon lacks it."""
         find, first, labels = self._map.find, self._first, self._labels
-        state, number = len(self._final) - 1, 0
-        for byte in word:
-            arc = find(BYTES[byte], labels + first[state], labels + first[state + 1]) - labels
+        state, number = self._entrances.get(word[:3], (len(self._final) - 1, 0))
+        for i in range(3 if word[:3] in self._entrances else 0, len(word)):
+            arc = find(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
             if arc < 0:
                 return None
             number += self._skips[arc]
             state = self._targets[arc]
+            if i == 2:
+                self._entrances[word[:3]] = state, number
         if not self._final[state]:
             return None
         return self._map[self._ids + 4 * self._starts[number] : self._ids + 4 * self._starts[number + 1]]
@@ -187,6 +188,54 @@ class Merger:
                 ranks[i] = rank((parts[i], parts[i + 1]), never)
         return array("I", [self.vocabulary[part] for part in parts]).tobytes()
 
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, ...]:
+        """Pairs of ids in order, their ranks, the id each rank merges into, and the ids of single bytes (row 1: at a word's end)."""
+        ids, size = self.vocabulary, self._padding + 1
+        pairs = np.array([ids[a] * size + ids[b] for a, b in self.ranks], np.int64)
+        order = np.argsort(pairs)
+        merged = np.array([ids[a + b] for a, b in self.ranks], np.int64)
+        return pairs[order], order, merged, np.array([[ids[x] for x in SYMBOLS], [ids[x + self.end] for x in SYMBOLS]], np.int64)
+
+    @cached_property
+    def _padding(self) -> int:
+        return max(self.vocabulary.values()) + 1
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs, ranks, *_ = self._tables
+        wanted = left * (self._padding + 1) + right
+        at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+        return np.where(pairs[at] == wanted, ranks[at], len(ranks))
+
+    def ids_of_all(self, words: list[bytes]) -> list[bytes]:
+        """What ``ids`` gives for each of many words; the short ones take their merges side by side."""
+        short = [word for word in words if len(word) <= SHORT_WORD]
+        if not short:
+            return list(map(self.ids, words))
+        _, _, merged, symbols = self._tables
+        lengths = np.fromiter(map(len, short), np.int64, len(short))
+        columns = np.arange(lengths.max() + 1)
+        grid = np.full((len(short), len(columns)), self._padding)
+        grid[columns < lengths[:, None]] = symbols[0][np.frombuffer(b"".join(short), np.uint8)]
+        grid[np.arange(len(short)), lengths - 1] = symbols[1][[word[-1] for word in short]]
+        ranks, live, final = self._ranks(grid[:, :-1], grid[:, 1:]), np.arange(len(short)), grid.copy()
+        while len(live):
+            best = ranks.argmin(1)
+            rank = np.take_along_axis(ranks, best[:, None], 1)[:, 0]
+            going = rank < len(merged)
+            final[live[~going]] = grid[~going]
+            live, grid, ranks, best, rank = (x[going] for x in (live, grid, ranks, best, rank))
+            rows, moved = np.arange(len(live)), columns + (columns > best[:, None])
+            grid = np.take_along_axis(grid, np.minimum(moved, columns[-1]), 1)
+            grid[rows, best] = merged[rank]
+            ranks = np.take_along_axis(ranks, np.minimum(moved[:, :-1], columns[-1] - 1), 1)
+            for at in (best, np.maximum(best - 1, 0)):
+                ranks[rows, at] = self._ranks(grid[rows, at], grid[rows, at + 1])
+        kept = final != self._padding
+        ids, ends = final[kept].astype("<u4").tobytes(), (4 * kept.sum(1).cumsum()).tolist()
+        found = iter([ids[a:b] for a, b in zip([0, *ends], ends)])
+        return [next(found) if len(word) <= SHORT_WORD else self.ids(word) for word in words]
+
 
 def split_words(chunk: str) -> list[str]:
     """Normalise a chunk without white space and split it into the tokenizer's words."""
@@ -200,45 +249,54 @@ def split_chunks(text: str) -> list[str]:
     return [x for x in WHITE_SPACE.split(text) if x] if SEPARATORS.search(text) else text.split()
 
 
-class _Chunks(dict):
-    """Ids of the chunks met so far; forgets them all when it grows too large."""
-
-    def __init__(self, encoder: Encoder):
-        super().__init__()
-        self._encoder = encoder
-
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        ids = b"".join([self._encoder.word_ids(word.encode()) for word in split_words(chunk)])
-        if len(chunk) < 100:
-            self[chunk] = ids
-        return ids
-
-
 class Encoder:
     """Encodes texts and decodes ids with one tokenizer file."""
 
     def __init__(self, tokenizer: dict, lexicon: Lexicon | None = None):
         self._merger = Merger(tokenizer)
         self._lexicon = lexicon
-        self._chunks = _Chunks(self)
-        self._special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
-        named = self._merger.vocabulary | self._special
+        special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
+        self._special = {token: number.to_bytes(4, "little") for token, number in special.items()}
+        self._known = dict(self._special)  # ids of the chunks met so far
+        named = self._merger.vocabulary | special
         self._tokens = [""] * (max(named.values()) + 1)
         for token, number in named.items():
             self._tokens[number] = token
         self._marks = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
 
-    def word_ids(self, word: bytes) -> bytes:
-        return (self._lexicon and self._lexicon.find(word)) or self._merger.ids(word)
-
-    def encode(self, text: str) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers."""
+    def _chunks(self, text: str) -> list[str]:
+        """The special tokens of a text and the chunks between them."""
         parts = self._marks.split(text) if self._marks else [text]
         if len(parts) == 1:
-            return b"".join(map(self._chunks.__getitem__, split_chunks(text)))
-        return b"".join([self._special[x].to_bytes(4, "little") if i % 2 else b"".join(map(self._chunks.__getitem__, split_chunks(x))) for i, x in enumerate(parts)])
+            return split_chunks(text)
+        return [x for i, part in enumerate(parts) for x in ([part] if i % 2 else split_chunks(part))]
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Look up the words of new chunks in the lexicon, and merge those that it lacks together."""
+        words = {chunk: split_words(chunk) for chunk in chunks}
+        ids = dict.fromkeys(word for found in words.values() for word in found)
+        if self._lexicon:
+            ids = {word: self._lexicon.find(word.encode()) for word in ids}
+        unseen = [word for word, found in ids.items() if found is None]
+        ids.update(zip(unseen, self._merger.ids_of_all([word.encode() for word in unseen])))
+        self._known.update((chunk, b"".join([ids[word] for word in found])) for chunk, found in words.items())
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self._known) > CACHED_CHUNKS:
+            self._known = dict(self._special)
+        chunks = list(map(self._chunks, texts))
+        new = set().union(*chunks).difference(self._known)
+        self._learn(new)
+        ids = [b"".join(map(self._known.__getitem__, x)) for x in chunks]
+        for chunk in new:
+            if len(chunk) >= 100:
+                del self._known[chunk]
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of one text."""
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes) -> str:
         """The tokens as the vocabulary spells them, separated by spaces."""
@@ -294,7 +352,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: s
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(lexicon, shared)
         for batch in small_batches(batches, 1 << 21):
-            ids = [encoder.encode(x or "") for x in batch.column(1).to_pylist()]
+            ids = encoder.encode_all([x or "" for x in batch.column(1).to_pylist()])
             out = {"key": batch.column(0), "ids": pa.array(ids, pa.binary())}
             if decode:
                 out["decoded"] = pa.array(map(encoder.decode, ids), pa.string())
