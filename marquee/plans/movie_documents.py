@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators import cast_graph
 from marquee.operators import documents as D
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
@@ -107,6 +108,11 @@ class MovieLines:
     def directors(self) -> DataFrame:
         return self._once("directors", lambda: D.latest_directors(self.records(DIRECTOR)))
 
+    def embedded_cast(self) -> DataFrame:
+        """``pid, mid`` of every cast entry that some document embeds, repeats kept."""
+        known = self.records(CAST).select("pid", "mid").join(self.persons().select("pid"), "pid", "left_semi")
+        return known.join(self.movies().select(F.col("_id").alias("mid")), "mid", "left_semi")
+
     def _tables(self) -> tuple[DataFrame, ...]:
         return self.movies(), self.persons(), self.directors(), self.records(CAST), self.records(MOVIE_DIRECTOR)
 
@@ -287,10 +293,7 @@ def cast_graph_pagerank(spark: SparkSession, source_dir: str, rounds: int = 10)
     ``'p:' + pid`` to ``'m:' + mid`` and one back; repeats are kept.
     Returns ``id, kind, page_rank`` with ``kind`` 'person' or 'movie'.
     """
-    files = MovieLines.read(spark, source_dir)
-    links = D.resolve_cast(files.records(CAST), files.persons()).join(
-        files.movies().select(F.col("_id").alias("mid")), "mid", "left_semi"
-    )
+    links = MovieLines.read(spark, source_dir).embedded_cast()
     person = F.concat(F.lit("p:"), F.col("pid"))
     movie = F.concat(F.lit("m:"), F.col("mid"))
     pair = F.explode(F.array(F.struct(person.alias("src"), movie.alias("dst")), F.struct(movie.alias("src"), person.alias("dst"))))
@@ -300,6 +303,20 @@ def cast_graph_pagerank(spark: SparkSession, source_dir: str, rounds: int = 10)
     return ranks.select("id", kind.alias("kind"), "page_rank")
 
 
+def degrees_of_separation(spark: SparkSession, source_dir: str, pid: str = "1") -> DataFrame:
+    """``pid, fname, lname, distance``: shared movies between person ``pid`` and everyone in a cast."""
+    files = MovieLines.read(spark, source_dir)
+    distances = cast_graph.separation(files.embedded_cast(), pid)
+    return distances.join(files.persons(), "pid").select("pid", "fname", "lname", "distance")
+
+
+def related_movies(spark: SparkSession, source_dir: str, mid: str = "1") -> DataFrame:
+    """``_id, name, score``: how closely the casts tie every other movie to movie ``mid``."""
+    files = MovieLines.read(spark, source_dir)
+    scores = cast_graph.closeness(files.embedded_cast(), mid).withColumnRenamed("mid", "_id")
+    return scores.join(files.movies(), "_id").select("_id", "name", "score")
+
+
 # ---------------------------------------------------------------- documents
 
 
