@@ -34,7 +34,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import read_documents, share_file, small_batches
+from marquee.llm.texts import read_documents, saved, share_file, small_batches
 
 #: Letters and numbers of Unicode 16, which the tokenizer knows and Python's tables may lack.
 NEWER = {
@@ -64,7 +64,7 @@ WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^{LETTERS}
 CACHED_CHUNKS = 700_000
 LONG_WORD = 200
 SHORT_WORD = 20
-LEXICON_WORDS = 100_000
+LEXICON_WORDS = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -337,14 +337,17 @@ def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: s
     """Encode every text and, on request, decode the ids again.
 
     Returns ``key``, ``ids`` (binary: little-endian unsigned 32-bit integers)
-    and, with ``decode``, ``decoded``.  ``lexicon_words`` bounds the frequent
-    words that are compiled; it changes the speed, never the ids.
+    and, with ``decode``, ``decoded``.  Compiled are the words that make up at
+    least one in ``lexicon_words`` of all words, so there are at most that many
+    of them; the number changes the speed, never the ids.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = {k: v for k, v in json.load(file).items() if k in ("model", "added_tokens")}
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    frequent = count_words(rows.select("text")).orderBy(F.desc("n"), "word").limit(lexicon_words).collect()
+    counts = saved(count_words(rows.select("text")), "word-counts")
+    least = (counts.agg(F.sum("n")).first()[0] or 0) / max(lexicon_words, 1)
+    frequent = counts.where(F.col("n") >= least).select("word").collect() if lexicon_words else []
     merger = Merger(tokenizer)
     entries = {word: merger.ids(word) for word in (row.word.encode() for row in frequent)}
     lexicon, shared = share_file(spark, "lexicon", compile_lexicon(entries)), spark.sparkContext.broadcast(tokenizer)
