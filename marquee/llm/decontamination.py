@@ -1,16 +1,16 @@
 """Benchmark decontamination by spaced seeds.
 
-A mask takes five words out of a short stretch of text and ignores those in
-between.  Hashing the taken words at every position finds common stretches even
-where a word has been replaced, and several masks together leave few gaps.  The
-hashes of all documents are joined with those of the benchmark.  Around every
-hit the words of both sides are then compared one by one.  The places that
-agree are put together along the item, and the document counts as contaminated
-if there are enough of them.
+A mask takes four words out of a stretch of five.  Hashing the taken words at
+every position finds all stretches in which at most one word has been replaced.
+Any text that agrees with an item in four words of five has such a stretch, so
+none is missed.  The hashes of all documents are joined with those of the
+benchmark.  A hit only tells how an item and a document line up: from there, all
+words of the item are compared with those of the document, and the document
+counts as contaminated if enough of them agree.
 
 Everything runs as SQL functions.  The join needs the benchmark's hashes on
 every executor, so a benchmark beyond ``BLOCK_SEEDS`` of them is taken in
-blocks, each joined with all documents.
+blocks of items, each joined with all documents.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from marquee.llm.texts import read_documents
 
-#: Places of the five words that each mask takes out of a stretch.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
-STRETCH = 7
+#: Places of the four words that each mask takes out of a stretch.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+STRETCH = 5
 #: Words in line that count as a whole item, and the share of them that must agree.
 COMPARED_WORDS = 50
 SIMILARITY = 0.8
+#: Words before the place of a hit that can belong to the same ``COMPARED_WORDS``.
+LEAD = COMPARED_WORDS - len(MASKS[0])
+#: Positions of a document that are handled together with the words around them.
+PIECE = 128
 #: Hashes of the benchmark that are sent to the executors at once (about 30 bytes each, and the items' words).
 BLOCK_SEEDS = 2_000_000
 
@@ -38,17 +42,32 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
-def seeds(rows: DataFrame, hashes: str, side: str) -> DataFrame:
-    """One row for each mask and position of the word hashes, in their place.
+def pieces(rows: DataFrame, hashes: str) -> DataFrame:
+    """Cut word hashes into pieces of ``PIECE`` positions, with the words before and after (null beyond the ends).
 
-    Adds the ``seed``, the position (``<side>_at``) and the words of the stretch
-    from there on (``<side>_0`` and so on, null beyond the end).
+    Adds the ``piece`` and the position ``start`` of its first own word, in place of the hashes.
     """
-    shifted = F.arrays_zip(*[F.slice(F.col(hashes), i + 1, F.greatest(F.size(hashes), F.lit(1))).alias(f"{side}_{i}") for i in range(STRETCH)])
+    missing = lambda n: F.array_repeat(F.lit(None).cast("bigint"), n)
     kept = [c for c in rows.columns if c != hashes]
-    spread = rows.select(*kept, F.posexplode(shifted).alias(f"{side}_at", "stretch")).select(*kept, f"{side}_at", "stretch.*")
-    taken = [F.when(F.col(f"{side}_{mask[-1]}").isNotNull(), F.xxhash64(F.lit(i), *[f"{side}_{place}" for place in mask])) for i, mask in enumerate(MASKS)]
-    return spread.select("*", F.explode(F.array(*taken)).alias("seed")).where("seed is not null")
+    padded = rows.where(F.size(hashes) > 0).select(*kept, F.concat(missing(LEAD), hashes, missing(COMPARED_WORDS)).alias("padded"), F.explode(F.sequence(F.lit(0), F.size(hashes) - 1, F.lit(PIECE))).alias("start"))
+    return padded.select(*kept, "start", F.slice("padded", F.col("start") + 1, LEAD + PIECE + COMPARED_WORDS).alias("piece"))
+
+
+def seeds(cut: DataFrame) -> DataFrame:
+    """One row for each mask and position of the pieces, with its ``seed`` and the place ``at`` in the piece."""
+    shifted = F.arrays_zip(*[F.slice("piece", LEAD + 1 + i, PIECE).alias(f"word_{i}") for i in range(STRETCH)])
+    spread = cut.select("*", F.posexplode(shifted).alias("at", "stretch"))
+    taken = [F.when(F.col(f"stretch.word_{mask[-1]}").isNotNull(), F.xxhash64(F.lit(i), *[f"stretch.word_{place}" for place in mask])) for i, mask in enumerate(MASKS)]
+    return spread.select(*cut.columns, "at", F.explode(F.array(*taken)).alias("seed")).where("seed is not null")
+
+
+def most_agreeing(one: Column, other: Column, width: Column) -> Column:
+    """The most places in line, ``width`` at a time, at which two arrays of equal length agree; nulls never do."""
+    same = F.zip_with(one, other, lambda a, b: F.when(a == b, 1).otherwise(0))
+    pairs = F.zip_with(same, F.concat(F.array_repeat(F.lit(0), width), F.slice(same, 1, F.size(one) - width)), lambda enters, leaves: enters - leaves)
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+    moved = lambda so_far, change: F.struct((so_far["now"] + change).alias("now"), F.greatest(so_far["most"], so_far["now"] + change).alias("most"))
+    return F.aggregate(pairs, start, moved, lambda so_far: so_far["most"])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -60,18 +79,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     are enough.  Items below five words are too common to look for.  Null and
     empty texts hold nothing; rows that share a key are one document.
     """
-    items = benchmark.select(F.col(item_key).alias("_item"), word_hashes(F.col(item_text)).alias("_words")).distinct()
-    found = seeds(items.withColumn("_length", F.size("_words")), "_words", "item")
+    items = benchmark.select(F.col(item_key).alias("_item"), word_hashes(F.col(item_text)).alias("_words")).where(F.size("_words") >= STRETCH).distinct()
+    cut = pieces(items.select("_item", F.xxhash64("_item", "_words").alias("text_no"), F.size("_words").alias("n_words"), "_words"), "_words")
+    found = seeds(cut).select("seed", "text_no", "start", F.col("at").alias("item_at"))
     blocks = -(-found.count() // BLOCK_SEEDS) or 1
-    rows = seeds(docs.select(F.col(key).alias("_key"), word_hashes(F.col(text)).alias("_words")), "_words", "doc")
-    agreeing = F.array_compact(F.array(*[F.when(F.col(f"doc_{i}") == F.col(f"item_{i}"), F.col("item_at") + i) for i in range(STRETCH)]))
+    rows = seeds(pieces(docs.select(F.col(key).alias("_key"), word_hashes(F.col(text)).alias("_words")), "_words").drop("start"))
+    around = lambda piece, at: F.slice(piece, F.col(at) + 1, LEAD + COMPARED_WORDS)
 
     def hits(block: int) -> DataFrame:
-        sent = found.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
-        return rows.join(F.broadcast(sent), "seed").select("_key", "_item", "_length", (F.col("doc_at") - F.col("item_at")).alias("shift"), agreeing.alias("places"))
+        inside = F.pmod("text_no", F.lit(blocks)) == block
+        near = rows.join(F.broadcast(found.where(inside)), "seed").select("_key", "text_no", "start", "item_at", around("piece", "at").alias("near"))
+        return near.join(F.broadcast(cut.where(inside)), ["text_no", "start"]).select("_key", "_item", "near", around("piece", "item_at").alias("wanted"), F.least("n_words", F.lit(COMPARED_WORDS)).alias("width"))
 
-    lined_up = reduce(DataFrame.unionAll, map(hits, range(blocks))).groupBy("_key", "_item", "_length", "shift").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"))
-    shares = lined_up.withColumn("similarity", F.least(F.lit(1.0), F.col("n") / F.least("_length", F.lit(COMPARED_WORDS))))
+    shares = reduce(DataFrame.unionAll, map(hits, range(blocks))).select("_key", "_item", (most_agreeing(F.col("near"), F.col("wanted"), F.col("width")) / F.col("width")).alias("similarity"))
     return shares.where(F.col("similarity") >= similarity).groupBy("_key", "_item").agg(F.max("similarity").alias("similarity")).select(F.col("_key").alias(key), F.col("_item").alias(item_key), "similarity")
 
 

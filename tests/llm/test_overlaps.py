@@ -24,6 +24,26 @@ def test_leaks(spark):
     assert decontamination.contaminated(rows, benchmark.limit(0)).collect() == []
 
 
+def test_leaks_with_replaced_words(spark):
+    """Wherever the replaced words are, four agreeing words of five are enough and fewer aren't."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(8))
+    items = {n: [word() for _ in range(n)] for n in (5, 10, 20, 50, 200)}
+    docs, want = [], {}
+    for n, item in items.items():
+        for extra in (0, 1):
+            for _ in range(40):
+                part = item[77:127] if n == 200 else item
+                replaced = rng.sample(range(len(part)), len(part) // 5 + extra)
+                inside = [word() if i in replaced else w for i, w in enumerate(part)]
+                docs.append((len(docs), " ".join([word() for _ in range(rng.randrange(300))] + inside + [word() for _ in range(rng.randrange(9))])))
+                if not extra:
+                    want[len(docs) - 1, n] = 0.8
+    benchmark = spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id int, text string")
+    got = decontamination.contaminated(spark.createDataFrame(docs, "doc_id int, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in got} == want
+
+
 def test_leaks_in_blocks(spark, sf_small, monkeypatch):
     whole = {tuple(r) for r in decontamination.find_leaks(spark, sf_small).collect()}
     monkeypatch.setattr(decontamination, "BLOCK_SEEDS", 5_000)
