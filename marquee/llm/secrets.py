@@ -3,9 +3,9 @@
 Assignments to names such as ``password``, access keys and long hexadecimal
 numbers are found by pattern.  Beyond these, a window slides over every long
 string of key characters, and the Shannon entropy of the characters in it is
-kept up to date as one enters and one leaves.  Hexadecimal strings and strings
-of letters, digits and signs have thresholds of their own.  Strings on the
-allow-list are let through.
+kept up to date as one enters and one leaves.  The fewer characters a kind of
+string draws from, the lower its threshold.  Words, numbers, placeholders and
+UUIDs within a string are let through, but not what stands beside them.
 
 Everything runs as SQL functions.  Null texts count as empty; each row is
 searched by itself, repeated or not.
@@ -30,9 +30,21 @@ BASE = list(PATTERNS)
 WINDOW = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Characters of each class and the bits per character from which a window is taken for random.
-CLASSES = {"hex": ("0123456789abcdef", 3.0), "key": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.8)}
-#: Never secrets: UUIDs, placeholders, paths, and names without digits.
-ALLOWED = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|example|placeholder|changeme|0123456789|abcdefgh|xxxxx|^[^0-9]*$|^/?(?:[a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}$"
+CLASSES = {"hex": ("0123456789abcdef", 3.0), "key": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 3.6)}
+#: The same for keys whose letters are all of one case, with digits and without.  About 1 % of random keys of 20 characters stay below.
+ONE_CASE, ONE_CASE_LETTERS = 3.4, 3.2
+#: Letters that can be spoken: at most five consonants in line.
+SPOKEN = r"(?=[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{0,5}+(?:[aeiouyAEIOUY]++[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{0,5}+)*+(?![A-Za-z]))"
+#: Parts that are never secret: UUIDs, placeholders, one character over and over, words (also joined by capitals) and short numbers.
+ORDINARY = "|".join([
+    r"(?i:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|example|placeholder|changeme|0123456789|abcdefgh)",
+    r"(.)\1{4,}+",
+    rf"(?<![A-Za-z0-9])(?:{SPOKEN}(?:[A-Z]?[a-z]++|[A-Z]++)|[A-Z]?[a-z]{{2,}}+(?:[A-Z]{{1,6}}+[a-z]{{2,}}+)++)(?:[0-9]{{1,4}}+)?(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])[0-9]{1,8}+(?![A-Za-z0-9])",
+    "[/_+-]",
+])
+#: Characters besides ordinary parts that make a string worth a look.
+LEAST_LEFT = 12
 
 
 def highest_entropy(string: Column, alphabet: str) -> Column:
@@ -60,10 +72,12 @@ def highest_entropy(string: Column, alphabet: str) -> Column:
 
 
 def looks_random(match: Column) -> Column:
-    """Whether a string has a window above the threshold of its class and isn't on the allow-list."""
+    """Whether a string has a window above the threshold of its class and isn't made of ordinary parts."""
     (hexadecimal, few), (key, many) = CLASSES["hex"], CLASSES["key"]
-    random = F.when(match.rlike("^[0-9a-fA-F]+$"), highest_entropy(F.lower(match), hexadecimal) >= few).otherwise(highest_entropy(match, key) >= many)
-    return F.when(match.rlike(ALLOWED), False).otherwise(random)
+    left = F.regexp_replace(match, ORDINARY, "")
+    least = F.when(left.rlike("^(?:[a-z]+|[A-Z]+)$"), ONE_CASE_LETTERS).when(left.rlike("^(?:[a-z0-9]+|[A-Z0-9]+)$"), ONE_CASE).otherwise(many)
+    random = F.when(match.rlike("^[0-9a-fA-F]+$"), highest_entropy(F.lower(match), hexadecimal) >= few).otherwise(left.rlike("[A-Za-z]") & (highest_entropy(match, key) >= least))
+    return F.when(F.length(left) < LEAST_LEFT, False).otherwise(random)
 
 
 def secrets(text: Column) -> Column:
