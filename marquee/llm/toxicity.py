@@ -4,7 +4,9 @@ Writers hide insults by digits and signs that look like letters, by spaces or
 signs between letters, and by stretching letters.  Each such word is taken as a
 noisy copy of a normal one: every character opens a few readings, and Viterbi
 decoding picks the reading that a character model of ordinary words finds most
-likely.  The restored words are then scored.
+likely.  Among characters that stand by themselves, each gap is either left out
+or ends a word, and the decoding picks that as well.  The restored words are then
+scored.
 
 What counts as toxic is learned from labelled documents as a short list of word
 beginnings, each with the share of toxic documents among those that have it.
@@ -29,7 +31,11 @@ from marquee.llm.texts import held_out, read_documents, saved, small_batches
 LOOKALIKES = {"0": "o", "1": "il", "!": "i", "|": "il", "3": "e", "4": "a", "@": "a", "5": "s", "$": "s", "7": "t", "+": "t", "8": "b", "9": "g", "6": "g", "(": "c", "€": "e"}
 #: Log-probabilities of the channel: a letter is written as a lookalike, a sign is thrown in, a letter is stretched.
 LOOKALIKE, INSERTED, STRETCHED = -1.5, -0.5, -1.0
-SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
+#: Three or more characters by themselves, with white space or signs between them.
+SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[!|@$+(€])(?:[\s.*_-]{1,3}(?:[^\W_]|[!|@$+(€])){2,}(?![^\W_])")
+GAPS = re.compile(r"[\s.*_-]+")
+#: Characters of a spaced word, at most.
+SPACED_CHARS = 20
 DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][^a-zA-Z\s]*[\d!|@$+(€*._-]+[^\W\d_]|[\d@$(€][^\W\d_]|[^\W\d_]\d", re.ASCII)
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Labelled documents to learn from, at most.
@@ -48,12 +54,34 @@ class Restorer:
             for i in range(2, len(padded)):
                 pairs[padded[i - 2 : i]][padded[i]] += n
         self._chances = {before: {c: math.log(0.98 * n / sum(after.values()) + 0.0005) for c, n in after.items()} for before, after in pairs.items()}
+        total = sum(words.values())
+        self._words = {word: math.log(n / total) for word, n in words.items()}
 
     def _chance(self, before: str, letter: str) -> float:
         return self._chances.get(before, {}).get(letter, -7.6)
 
     def restore(self, word: str) -> str:
         """The likeliest plain word; a word without any letter or lookalike becomes empty."""
+        return self._decode(word)[1]
+
+    def restore_spaced(self, spaced: str) -> list[str]:
+        """The likeliest plain words of characters with gaps between them."""
+        signs = GAPS.sub("", spaced)
+        paths: list[tuple[float, int, str]] = [(0.0, 0, "")]  # the best way to each gap: its chance, where its last word begins, and that word
+        for end in range(1, len(signs) + 1):
+            ways = []
+            for begin in range(max(0, end - SPACED_CHARS), end):
+                chance, word = self._decode(signs[begin:end])
+                known = self._words.get(word, -math.inf) + LOOKALIKE * sum(not c.isalpha() for c in signs[begin:end])
+                ways.append((paths[begin][0] + max(chance, known), begin, word))
+            paths.append(max(ways))
+        words, at = [], len(signs)
+        while at:
+            _, at, word = paths[at]
+            words.append(word)
+        return words[::-1]
+
+    def _decode(self, word: str) -> tuple[float, str]:
         paths = {"  ": (0.0, "")}
         for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             sign, length = run[1], len(run[0])
@@ -71,7 +99,7 @@ class Restorer:
                     if last not in following or following[last][0] < now:
                         following[last] = (now, text + letters)
             paths = following
-        return max((chance + self._chance(last, " "), text) for last, (chance, text) in paths.items())[1]
+        return max((chance + self._chance(last, " "), text) for last, (chance, text) in paths.items())
 
 
 def plain_words(text: str, restorer: Restorer | None = None) -> set[str]:
@@ -79,7 +107,7 @@ def plain_words(text: str, restorer: Restorer | None = None) -> set[str]:
     text = text.lower()
     words = set(text.split())
     if restorer:
-        words |= {re.sub(r"[\W_]", "", found) for found in SPACED.findall(text)}
+        words.update(word for found in SPACED.findall(text) for word in restorer.restore_spaced(found))
     return {_plain(word, restorer) for word in words}
 
 
@@ -130,7 +158,7 @@ class Scorer:
     def score(self, text: str | None) -> float:
         text = (text or "").lower()
         words = set(text.split())
-        words.update(re.sub(r"[\W_]", "", found) for found in SPACED.findall(text))
+        words.update(word for found in SPACED.findall(text) for word in self._restorer.restore_spaced(found))
         found = frozenset().union(*map(self._found, words))
         return 1 - (1 - self._rest) * math.prod(1 - self._chosen[x] for x in sorted(found))
 

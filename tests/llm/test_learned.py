@@ -100,3 +100,15 @@ def test_disguised_words(spark):
     scores = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
     assert [scores[100 + i] >= 0.7 for i in range(7)] == [True] * 4 + [False] * 3
     assert {r.score for r in toxicity.score(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_spaced_words(spark):
+    """Spaced insults are found whatever stands before them, between their letters or in place of one."""
+    plain = "the weather in the garden was lovely and you saw a friendly dog"
+    insults = ["idiot", "moron", "git"]
+    texts = [f"you are a {insults[i % 3]} {plain} {i}" for i in range(36)] + [f"{plain} today {i}" for i in range(60)]
+    spaced = ["what a m o r o n", "y o u i d i o t", "such an i d ! o t", "i  d  i  o  t", "you g i t", "you m.o.r.o.n you", "y o u s a w a d o g", "a b c", "1 2 3 4 5 6"]
+    docs = spark.createDataFrame(list(enumerate(texts + spaced)), "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(i < 36)) for i in range(96)], "doc_id int, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
+    assert [scores[96 + i] >= 0.7 for i in range(9)] == [True] * 6 + [False] * 3
