@@ -18,6 +18,12 @@ from pyspark.sql import functions as F
 from marquee.llm import spans
 from marquee.llm.texts import read_documents
 
+#: Countries by the number of characters after the first four of their bank account numbers.
+ACCOUNT_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV", 18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "AO|CV|GW|LY|MZ|PT|ST", 22: "DZ|IR|IS|TR", 23: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    24: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
 #: Patterns never give back what they took (``++``), so no text makes them slow or overflow the stack.
 #: A match may start where the last one ended or a run of its characters begins.
 PATTERNS = {
@@ -25,7 +31,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?:{'|'.join(rf'(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}+' for n, countries in ACCOUNT_LENGTHS.items())})(?![A-Za-z0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 #: Kinds that need nothing but their pattern and check.
