@@ -3,7 +3,7 @@
 A regular expression proposes each span and a check confirms it: the Luhn sum
 for card numbers, the remainder modulo 97 for bank accounts, the number of
 digits for phones, the range of each part for addresses.  Words shortly before
-a span raise or lower its score.  Numbers that have no checksum, such as social
+or after a span raise or lower its score.  Numbers that have no checksum, such as social
 security numbers, count only with such words.
 
 Everything runs as SQL functions.  Null texts count as empty; each row is
@@ -45,7 +45,6 @@ CONTEXT = {
     "iban": (0.8, "iban|bank|account|transfer", "serial"),
     "ssn": (0.4, r"\bssn\b|social security|tax", "order|serial|part"),
 }
-CONTEXT_CHARS = 48
 LEAST_SCORE = 0.6
 
 
@@ -73,11 +72,11 @@ CHECKS = {
 
 
 def in_context(kind: str):
-    """The score of a match, given the text before it."""
+    """The score of a match, given the text around it."""
     base, for_it, against = CONTEXT[kind]
 
-    def score(match: Column, before: Column) -> Column:
-        near = F.lower(F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS))
+    def score(match: Column, around: Column) -> Column:
+        near = F.lower(around)
         return F.round(F.lit(base) + F.when(near.rlike(for_it), (1 - base) * 0.75).otherwise(0.0) - F.when(near.rlike(against), 0.3).otherwise(0.0), 3)
 
     return score

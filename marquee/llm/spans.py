@@ -9,26 +9,33 @@ from pyspark.sql import functions as F
 
 #: One find: places count code points and the end is exclusive; ``kind_no`` breaks ties in the order of kinds.
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string,score:double>"
+#: Characters before and after a match that are its context.
+CONTEXT_CHARS = 48
+#: What stands between the entries of a list.
+LISTED = r"(?i)^[\s,;/&|]*(?:(?:and|or)\s+)?$"
 
 
 def find(text: Column, pattern: str, kind_no: int, kind: str, valid: Callable[[Column], Column], score: Callable[[Column, Column], Column] | None = None, least: float = 0.0) -> Column:
     """All leftmost, non-overlapping matches of a pattern that pass a check.
 
-    ``valid`` looks at a match, ``score`` at a match and the text between it
-    and the match before; finds below ``least`` are dropped.  The text between
+    ``valid`` looks at a match, ``score`` at a match and the text before and
+    after it; finds below ``least`` are dropped.  Matches in a list share the
+    text before the first.  The text between
     matches comes from splitting at the pattern, and summing up the lengths of
     both gives the places.
     """
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("first"), F.array().cast(f"array<{SPAN}>").alias("found"))
 
     def step(so_far: Column, part: Column) -> Column:
         begin = so_far["at"] + F.length(part["between"])
         end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        points = score(part["match"], part["between"]) if score else F.lit(1.0)
+        first = F.when((so_far["at"] > 0) & part["between"].rlike(LISTED), so_far["first"]).otherwise(begin) if score else begin
+        near = F.concat_ws("\n", F.substring(text, F.greatest(first - CONTEXT_CHARS, F.lit(0)) + 1, F.least(first, F.lit(CONTEXT_CHARS))), F.substring(text, end + 1, F.lit(CONTEXT_CHARS)))
+        points = score(part["match"], near) if score else F.lit(1.0)
         span = F.struct(begin.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), points.cast("double").alias("score"))
         keep = part["match"].isNotNull() & valid(part["match"]) & (points >= least if score and least else F.lit(True))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"]).alias("found"))
+        return F.struct(end.alias("at"), first.alias("first"), F.when(keep, F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"]).alias("found"))
 
     return F.aggregate(F.arrays_zip(between.alias("between"), matches.alias("match")), start, step, lambda so_far: so_far["found"])
 
