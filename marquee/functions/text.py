@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space: every Unicode White_Space character plus the four information
 # separators U+001C..U+001F (the set Python's str.isspace accepts).
@@ -37,6 +38,8 @@ _FLOAT_PATTERN = (
     r"|(?i:nan|inf|infinity))$"
 )
 
+_INTEGERS = {"byte": "8-bit integer", "short": "16-bit integer", "integer": "32-bit integer", "long": "64-bit integer"}
+
 
 def sql_literal(text: str) -> str:
     """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
@@ -89,23 +92,24 @@ def is_int_text(col: Column) -> Column:
     return col.rlike(_INT_PATTERN)
 
 
-def int32_or_fail(col: Column, what: str) -> Column:
-    """Parse decimal text as a signed 32-bit integer, failing the job otherwise."""
-    value = col.try_cast("bigint")
-    ok = is_int_text(col) & value.isNotNull() & value.between(-(2**31), 2**31 - 1)
-    return F.when(ok, value.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a 32-bit integer {what}: "), F.coalesce(col, F.lit("<missing>"))))
-    )
-
-
 def int_value(col: Column) -> Column:
     """Integer value of decimal text as a 64-bit integer, null when it is none."""
     return F.when(is_int_text(col), col.try_cast("bigint"))
 
 
-def double_or_fail(col: Column, what: str) -> Column:
-    """Parse a decimal number (or nan / inf) as a 64-bit float, failing otherwise."""
-    ok = col.rlike(_FLOAT_PATTERN)
-    return F.when(ok, col.try_cast("double")).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a number {what}: "), F.coalesce(col, F.lit("<missing>"))))
-    )
+def token_value(token: Column, kind: T.DataType, name: str) -> Column:
+    """A token as a value of type ``kind``, failing the job when it is none; ``name`` tells what it was for.
+
+    Integers are decimal digits with an optional sign and must fit their type;
+    floats are decimal numbers, nan or inf; text stays as it is.  Other types
+    take what Spark can cast.
+    """
+    if isinstance(kind, T.StringType):
+        return token
+    if isinstance(kind, T.IntegralType):
+        what, value = _INTEGERS[kind.typeName()], F.when(is_int_text(token), token.try_cast(kind))
+    elif isinstance(kind, T.FractionalType) and not isinstance(kind, T.DecimalType):
+        what, value = "number", F.when(token.rlike(_FLOAT_PATTERN), token.try_cast("double").cast(kind))
+    else:
+        what, value = kind.simpleString(), token.try_cast(kind)
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"not a {what} {name}: "), token)))

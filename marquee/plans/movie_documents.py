@@ -29,7 +29,7 @@ from marquee.operators import documents as D
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
 from marquee.sources.document_store import latest_version, read_collection, require_documents, write_collection
-from marquee.sources.lines import empty_lines, read_line_table, read_optional_text_lines, read_text_lines, table_path
+from marquee.sources.lines import empty_lines, read_line_table, read_optional_text, read_text_lines, table_path
 from marquee.sources.movie_files import (
     CAST,
     DIRECTOR,
@@ -43,6 +43,7 @@ from marquee.sources.movie_files import (
     short_lines,
     valid_records,
 )
+from marquee.sources.quoted_records import read_quoted_records
 from marquee.sources.storage import new_work_dir
 
 DEFAULT_TITLE = "Harbor of Lanterns (2001)"
@@ -71,13 +72,17 @@ class MovieLines:
         return cls(**tables)
 
     @classmethod
-    def read_text(cls, spark: SparkSession, text_dir: str) -> MovieLines:
-        """Read plain text: a file or folder per table, named like the table; only the movie file must exist."""
-        folder = text_dir.rstrip("/")
+    def read_text(cls, spark: SparkSession, text_dir: str, multiline: bool = False) -> MovieLines:
+        """Read plain text: a file or folder per table, named like the table; only the movie file must exist.
+
+        With ``multiline`` a quoted field may hold line breaks, and a record
+        has the number of its first line.
+        """
+        folder, read = text_dir.rstrip("/"), read_quoted_records if multiline else read_text_lines
         tables = {}
         for spec in MOVIE_FILES:
-            read = read_text_lines if spec.required else read_optional_text_lines
-            tables[spec.kind] = read(spark, f"{folder}/{spec.table}")
+            path = f"{folder}/{spec.table}"
+            tables[spec.kind] = read(spark, path) if spec.required else read_optional_text(spark, path, read)
         return cls(**tables)
 
     def lines(self, spec: MovieFile) -> DataFrame:
@@ -342,14 +347,15 @@ def load_movie_documents(spark: SparkSession, source_dir: str, store_dir: str |
     return read_collection(spark, target)
 
 
-def load_text_documents(spark: SparkSession, text_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_text_documents(spark: SparkSession, text_dir: str, store_dir: str | None = None, multiline: bool = False) -> DataFrame:
     """Build and store the documents from plain text files, as exports arrive; return the stored rows.
 
     ``text_dir`` holds a text file, or a folder of part files read in name
-    order, per table (see :meth:`MovieLines.read_text`).
+    order, per table (see :meth:`MovieLines.read_text`).  By default every line
+    is a record; with ``multiline`` a quoted field can go on over several lines.
     """
     target = store_dir or new_work_dir(spark, "documents")
-    store_documents(MovieLines.read_text(spark, text_dir), target)
+    store_documents(MovieLines.read_text(spark, text_dir, multiline), target)
     return read_collection(spark, target)
 
 

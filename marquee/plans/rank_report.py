@@ -12,11 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import ranks as R
 from marquee.plans.link_graph import ranks_of, write_rank_text
 from marquee.sources.lines import read_line_table, read_text_lines, table_path
-from marquee.sources.rank_text import parse_name_text, parse_rank_text
+from marquee.sources.rank_text import parse_name_text, parse_rank_text, read_typed_text
 from marquee.sources.storage import new_work_dir
 
 JOINED_SCHEMA = "id int, name string, page_rank float"
 
+#: View name, text and schema of what :func:`report_over_text` reads by default.
+REPORT_TEXTS = {
+    "links": ("link_lines", "src bigint, dst bigint"),
+    "pageranks": ("rank_lines", "id bigint, page_rank double"),
+    "names": ("name_lines", "id bigint, name string"),
+}
+
+# How highly ranked the pages are that link to each named page.  Links are summed up by target before names are joined.
+RANK_OF_LINKING_PAGES_SQL = """
+WITH linked AS (
+    SELECT l.dst AS id, count(*) AS n_matches, sum(p.page_rank) AS total
+    FROM {links} l JOIN {pageranks} p ON p.id = l.src
+    GROUP BY l.dst
+)
+SELECT n.id, n.name, linked.n_matches, linked.total / linked.n_matches AS mean_source_rank
+FROM (SELECT DISTINCT id, name FROM {names}) n JOIN linked ON linked.id = n.id
+"""
+
 
 def parse_rank_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """``line_no, id, page_rank`` for every rank line."""
@@ -101,3 +119,26 @@ def pagerank_names_export(spark: SparkSession, source_dir: str, work_dir: str |
     R.register_views(handed, parse_name_lines(spark, source_dir))
     export_csv(R.join_rank_names(spark), f"{work}/csv")
     return read_csv_export(spark, f"{work}/csv")
+
+
+def report_over_text(
+    spark: SparkSession,
+    text_dir: str,
+    question: str = RANK_OF_LINKING_PAGES_SQL,
+    texts: dict[str, tuple[str, str]] = REPORT_TEXTS,
+    out_dir: str | None = None,
+    **csv_options: str | bool,
+) -> DataFrame:
+    """Answer a SQL question over white-space separated text and export the answer as CSV.
+
+    ``texts`` gives each view its text below ``text_dir`` (a file or a folder
+    of part files) and the schema to read it under; ``question`` names a view
+    as ``{view}``.  The answer replaces ``out_dir``, with a header row unless
+    ``csv_options`` say otherwise, and is returned as read from there.
+    """
+    target = out_dir or new_work_dir(spark, "report-csv")
+    views = {view: read_typed_text(spark, f"{text_dir.rstrip('/')}/{text}", schema) for view, (text, schema) in texts.items()}
+    answer = spark.sql(question, **views)
+    options = {"header": True} | csv_options
+    answer.write.mode("overwrite").options(**options).csv(target)
+    return spark.read.schema(answer.schema).options(**options).csv(target)

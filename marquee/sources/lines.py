@@ -10,8 +10,9 @@ feed the same code.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -66,6 +67,32 @@ def read_optional_line_table(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def stored_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of plain text with their place: ``file, start, row, line``.
+
+    ``start`` is where the split that held the line begins in its file, and
+    ``row`` grows along the lines of a split.  Both depend on how Spark reads
+    the text, so the lines are written to shared storage once and read from there.
+
+    A line ends at a line feed, a carriage return or both.  Invalid UTF-8
+    bytes become U+FFFD.
+    """
+    stored = new_work_dir(spark, "text-lines")
+    place = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    spark.read.text(path).select(*place, F.monotonically_increasing_id().alias("row"), _valid_line()).write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def _valid_line() -> Column:
+    return F.make_valid_utf8(F.col("value")).alias("line")
+
+
+def lines_before(splits: DataFrame) -> DataFrame:
+    """Add ``before``, the number of lines ``n`` of all earlier splits; there is one row for each split."""
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    return splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+
+
 def read_text_lines(spark: SparkSession, path: str, in_order: bool = True) -> DataFrame:
     """Read a plain text file (or a folder of part files) as a line table.
 
@@ -73,29 +100,18 @@ def read_text_lines(spark: SparkSession, path: str, in_order: bool = True) -> Da
     the file.  The lines are first stored with the split they came from; the
     splits' line counts, one row each, are then summed up in order.  With
     ``in_order=False`` nothing is stored and ``line_no`` is only unique.
-
-    A line ends at a line feed, a carriage return or both.  Invalid UTF-8
-    bytes become U+FFFD.
     """
-    row = F.monotonically_increasing_id()
-    line = F.make_valid_utf8(F.col("value")).alias("line")
-    text = spark.read.text(path)
     if not in_order:
-        return text.select(row.alias("line_no"), line)
-    stored = new_work_dir(spark, "text-lines")
-    place = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    text.select(*place, row.alias("row"), line).write.parquet(stored)
-    rows = spark.read.parquet(stored)
-    counts = rows.groupBy("file", "start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = counts.select("file", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+        return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"), _valid_line())
+    rows = stored_text(spark, path)
+    splits = lines_before(rows.groupBy("file", "start").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")))
     return rows.join(splits, ["file", "start"]).selectExpr("before + row - first + 1 AS line_no", "line")
 
 
-def read_optional_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_optional_text(spark: SparkSession, path: str, read: Callable[[SparkSession, str], DataFrame] = read_text_lines) -> DataFrame:
     """Read plain text as a line table, treating a missing path as an empty file."""
     try:
-        return read_text_lines(spark, path)
+        return read(spark, path)
     except AnalysisException as err:
         if _is_missing_path(err):
             return empty_lines(spark)

@@ -102,3 +102,23 @@ def test_any_bad_rank_line_fails_every_job(spark, scratch, bad, job):
     write_lines(spark, scratch, "name_lines", ["2 Noor"])
     with pytest.raises(Exception, match="not a number|32-bit integer"):
         job(spark, scratch).collect()
+
+
+def test_sql_over_text_under_any_schema(spark, scratch):
+    with open(f"{scratch}/visits", "w") as file:
+        file.write("007 2024-02-29 true 1.50 more words\n 8\t2024-03-01 false 2\n")
+    texts = {"visits": ("visits", "page smallint, day date, paid boolean, price decimal(5,2)")}
+    rows = R.report_over_text(spark, scratch, "SELECT page, day, price FROM {visits} WHERE paid", texts, f"{scratch}/out", sep=";").collect()
+    assert [(r.page, str(r.day), str(r.price)) for r in rows] == [(7, "2024-02-29", "1.50")]
+    assert spark.read.text(f"{scratch}/out").first().value == "page;day;price"
+    for bad in ("page smallint, day int", "page smallint, day date, paid boolean, price float, a string, b string, c string", "page date"):
+        with pytest.raises(Exception, match="not a|fewer than"):
+            R.report_over_text(spark, scratch, "SELECT count(*) FROM {visits}", {"visits": ("visits", bad)})
+
+
+def test_rank_of_linking_pages(spark, scratch):
+    for name, lines in {"link_lines": "1 2\n01 2\n3 2\n2 1\n9 1\n", "rank_lines": "1 0.5\n3 0.25\n3 0.75\n", "name_lines": "2 Two\n2 Two again\n2 Deux\n1 One\n"}.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(lines)
+    got = R.report_over_text(spark, scratch).collect()
+    assert sorted((r.id, r.name, r.n_matches, r.mean_source_rank) for r in got) == [(2, "Deux", 4, 0.5), (2, "Two", 4, 0.5)]

@@ -81,7 +81,7 @@ def test_int_and_float_parsing(spark):
     with pytest.raises(Exception, match="32-bit integer"):
         parse_rank_text(bad).collect()
     short = spark.createDataFrame([(1, "0")], "line_no bigint, line string")
-    with pytest.raises(Exception, match="fewer than two tokens"):
+    with pytest.raises(Exception, match="fewer than 2 tokens"):
         parse_rank_text(short).collect()
 
 
