@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cast_graph
 from marquee.operators import documents as D
+from marquee.operators.near_texts import nearest_texts
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
 from marquee.sources.document_store import latest_version, read_collection, require_documents, write_collection
@@ -402,6 +403,19 @@ def lookup_titles_batch(spark: SparkSession, source_dir: str, store_dir: str | N
     return D.summarize(D.find_by_names(docs, asked))
 
 
+def resolve_misspelled_titles(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """``line_no, title, _id, name, distance``: the movie with the nearest name for every asked title.
+
+    A title (``title_lines``) is a whole line.  The nearest name is at most
+    ``max_distance`` inserted, deleted or replaced characters away, ties to the
+    smallest ``_id``; a title without such a name has nulls.
+    """
+    asked = read_line_table(spark, table_path(source_dir, "title_lines")).withColumnRenamed("line", "text")
+    names = latest_movies(spark, source_dir).select(F.col("_id").alias("id"), F.col("name").alias("text"))
+    found = nearest_texts(asked, names, max_distance)
+    return asked.join(found, "text", "left").select("line_no", F.col("text").alias("title"), F.col("id").alias("_id"), F.col("found").alias("name"), "distance")
+
+
 def summarize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document flattened to header fields, director names and cast size."""
     return MovieLines.read(spark, source_dir).summaries()
