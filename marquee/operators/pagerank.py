@@ -43,6 +43,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.links import drop_bucketed, write_bucketed
 from marquee.sources.storage import new_work_dir, remove_own
 
 
@@ -120,23 +121,6 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
     return int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_bucketed(df: DataFrame, key: str, buckets: int, path: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to ``path`` bucketed by ``key``; return it read back and its name.
-
-    The table is registered in the session catalog under a fresh name (the
-    files live at ``path`` on shared storage), so later joins on ``key`` with
-    another table of the same bucket count need no exchange on either side.
-    """
-    name = f"marquee_{uuid.uuid4().hex[:16]}"
-    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name), name
-
-
-def drop_bucketed(spark: SparkSession, name: str) -> None:
-    """Forget a table made by :func:`write_bucketed` (its files are kept)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def prepare_graph(
     edges: DataFrame, partitions: int | None = None, hot_threshold: int | None = None, work_dir: str | None = None
 ) -> RankGraph:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.operators import graph as G
 from marquee.operators import pagerank as PR
 from marquee.operators import ranks as R
+from marquee.operators.circles import strongly_connected
 from marquee.sources.document_store import latest_version
 from marquee.sources.edges import read_edges
 from marquee.sources.lines import read_line_table, table_path
@@ -67,6 +68,11 @@ def id_narrowing_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.id_collisions(read_edges(spark, source_dir))
 
 
+def strongly_connected_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``id, component, size``: which vertices reach each other along links."""
+    return strongly_connected(read_edges(spark, source_dir))
+
+
 # ------------------------------------------------------------------ ranking
 
 
