@@ -21,9 +21,9 @@ round and never again:
   then written once to shared storage bucketed by ``src``, and every round's
   ranks are written bucketed by ``id`` into the same number of buckets, so the
   join of edges and ranks moves neither table;
-* each round joins the previous ranks to the edges, adds every vertex's own
-  term, aggregates contributions by target with a map-side partial sum (hub
-  targets are pre-combined), and is written to a round folder under the
+* each round joins the previous ranks to the edges, aggregates contributions
+  by target with a map-side partial sum (hub targets are pre-combined), adds
+  them to every vertex's own term, and is written to a round folder under the
   cluster's shared checkpoint folder in the same job that measures it;
   reading it back cuts the lineage;
 * sources with a very large out-degree (above ``hot_threshold``) keep their
@@ -185,30 +185,28 @@ def _double(x: float) -> str:
 def rank_step(graph: RankGraph, ranks: DataFrame, dangling_total: float, weights: RankWeights = RankWeights()) -> DataFrame:
     """One synchronous round: ``id, deg, r, prev`` from ``id, deg, r``.
 
-    Every vertex emits its own term (teleport, stay and its share of the
-    dangling mass) and every edge its share of the source's rank; one sum per
-    target, combined map-side, gives the new rank.  Columns are SQL
-    expressions, so building a round's plan takes few calls.
+    Every edge sends its share of the source's rank; these are summed up by
+    target, combined map-side, and are all that a round shuffles.  The sums then
+    meet the old ranks in their buckets, where each vertex adds its own term
+    (teleport, stay and its share of the dangling mass).  That is always a merge
+    join: a join chosen while running would group the next sums differently and
+    change their last digits from run to run.  Columns are SQL expressions, so
+    building a round's plan takes few calls.
     """
     spread = float(max(graph.n - 1, 1))
-    own = (
-        f"{_double(weights.teleport)} + {_double(weights.stay)} * r + {_double(weights.follow)} * "
-        f"({_double(dangling_total)} - CASE WHEN deg = 0 THEN r ELSE CAST(0 AS DOUBLE) END) / {_double(spread)}"
-    )
-    along = f"{_double(weights.follow)} * r * w / deg AS c"
-    empty = ("CAST(NULL AS BIGINT) AS d", "CAST(NULL AS DOUBLE) AS p")
-    terms = ranks.selectExpr("id", f"{own} AS c", "deg AS d", "r AS p")
-    senders = ranks.selectExpr("id AS src", "deg", "r").where("deg > 0")
+    senders = ranks.selectExpr("id AS src", "r / deg AS sent", "deg").where("deg > 0")
     if graph.hot_edges is None:
-        flows = graph.edges.join(senders, "src").selectExpr("dst AS id", along, *empty)
+        flows = graph.edges.join(senders, "src").selectExpr("dst AS id", "sent * w AS c")
     else:
         cold_senders = senders.where(f"deg <= {int(graph.hot_threshold)}")
         hot_senders = F.broadcast(senders.where(f"deg > {int(graph.hot_threshold)}"))
-        flows = graph.edges.join(cold_senders, "src").selectExpr("dst AS id", along, *empty).unionByName(
-            graph.hot_edges.join(hot_senders, "src").selectExpr("dst AS id", along, *empty)
+        flows = graph.edges.join(cold_senders, "src").selectExpr("dst AS id", "sent * w AS c").unionByName(
+            graph.hot_edges.join(hot_senders, "src").selectExpr("dst AS id", "sent * w AS c")
         )
-    summed = terms.unionByName(flows).groupBy("id").agg(F.expr("sum(c) AS r"), F.expr("max(d) AS deg"), F.expr("max(p) AS prev"))
-    return summed.selectExpr("id", "deg", "r", "prev")
+    arrived = flows.groupBy("id").agg(F.expr("sum(c) AS arrived"))
+    dangling = f"({_double(dangling_total)} - CASE WHEN deg = 0 THEN r ELSE CAST(0 AS DOUBLE) END) / {_double(spread)}"
+    new = f"{_double(weights.teleport)} + {_double(weights.stay)} * r + {_double(weights.follow)} * (coalesce(arrived, CAST(0 AS DOUBLE)) + {dangling})"
+    return ranks.join(arrived.hint("merge"), "id", "left").selectExpr("id", "deg", f"{new} AS r", "r AS prev")
 
 
 def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
@@ -217,7 +215,7 @@ def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
     return RoundStats(
         k,
         (row.get("total") or 0.0) / scale,
-        (row.get("dangling") or 0.0) / scale,
+        float(row.get("dangling") or 0) / scale,
         (row.get("maxc") or 0.0) / scale,
         (row.get("l1") or 0.0) / scale,
     )
@@ -226,7 +224,9 @@ def _observed_stats(obs: Observation, k: int, n: int) -> RoundStats:
 def write_round(ranks: DataFrame, path: str, k: int, n: int, buckets: int) -> tuple[RoundStats, DataFrame, str]:
     """Write one round's ``id, deg, r, prev`` to ``path``, bucketed by ``id``.
 
-    The round's figures are gathered by the same job with ``observe``.
+    The round's figures are gathered by the same job with ``observe``.  The
+    dangling rank goes into the next round, so it is summed up as a decimal,
+    which gives the same digits in whatever order tasks finish.
     Returns the figures, the stored round and its table name.
     """
     obs = Observation(f"round-{k}-{uuid.uuid4().hex[:8]}")
@@ -234,7 +234,7 @@ def write_round(ranks: DataFrame, path: str, k: int, n: int, buckets: int) -> tu
     watched = ranks.observe(
         obs,
         F.coalesce(F.sum("r"), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("r"))), F.lit(0.0)).alias("dangling"),
+        F.sum(F.when(F.col("deg") == 0, F.col("r").cast("decimal(38,18)"))).alias("dangling"),
         F.coalesce(F.max(change), F.lit(0.0)).alias("maxc"),
         F.coalesce(F.sum(change), F.lit(0.0)).alias("l1"),
     )

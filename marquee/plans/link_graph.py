@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import graph as G
+from marquee.operators import hubs
 from marquee.operators import pagerank as PR
 from marquee.operators import ranks as R
 from marquee.operators.circles import strongly_connected
@@ -73,6 +74,11 @@ def strongly_connected_vertices(spark: SparkSession, source_dir: str) -> DataFra
     return strongly_connected(read_edges(spark, source_dir))
 
 
+def hubs_and_authorities(spark: SparkSession, source_dir: str, rounds: int = 10) -> DataFrame:
+    """``id, hub, authority``: how well each vertex links, and how well it is linked to."""
+    return hubs.hubs_and_authorities(read_edges(spark, source_dir), rounds)
+
+
 # ------------------------------------------------------------------ ranking
 
 

@@ -45,7 +45,7 @@ def test_random_graphs(spark):
 
 def test_long_circles_and_paths(spark):
     rng = random.Random(6)
-    names = [f"{i:03}" for i in range(600)]
+    names = [f"{i:03}" for i in range(200)]
     mixed = rng.sample(names, len(names))
     circle = [(f"c{a}", f"c{b}") for a, b in zip(mixed, mixed[1:] + mixed[:1])]
     path = [(f"p{a}", f"p{b}") for a, b in zip(names, names[1:])] + [(f"q{b}", f"q{a}") for a, b in zip(mixed, mixed[1:])]

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from marquee.operators.records import superseded
 from marquee.plans import movie_documents as M
 from marquee.sources.document_store import EmptyCollectionError, latest_version, read_collection
 from tests.brute import csv_fields, matrix_ranks, records
@@ -201,3 +202,17 @@ def test_cast_graph_ranks_both_ends_of_embedded_links(spark, small_dir):
     want = matrix_ranks([("p:11", "m:1")] * 2 + [("m:1", "p:11")] * 2 + [("p:10", "m:1"), ("m:1", "p:10")])
     assert {k: v[0] for k, v in got.items()} == {"p:11": "person", "p:10": "person", "m:1": "movie"}
     assert max(abs(got[v][1] - want[v]) for v in want) < 1e-12
+
+
+@pytest.mark.parametrize("span", [1, 7, 1 << 20])
+def test_superseded_records_of_one_dominant_id(spark, span):
+    """Nine in ten records have one id; its records are spread over many tasks for a small span."""
+    rows = [("a" if i % 10 else f"b{i % 3}", 3 * i) for i in range(400)]
+    following = {}
+    want = set()
+    for key, line_no in reversed(rows):
+        if key in following:
+            want.add((key, line_no, following[key]))
+        following[key] = line_no
+    got = superseded(spark.createDataFrame(rows, "id string, line_no bigint"), "id", span=span)
+    assert {tuple(r) for r in got.collect()} == want

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from marquee.operators.hubs import hubs_and_authorities
 from marquee.plans import link_graph as L
 from marquee.sources.edges import read_edges
 from tests.conftest import write_lines
@@ -102,3 +106,26 @@ def test_edge_and_vertex_profiles(spark, sf_small):
     prof = {r.id: r for r in L.vertex_rank_profile(spark, sf_small).collect()}
     assert prof.keys() == ranks.keys()
     assert all(p.dangling == (out.get(v, 0) == 0) for v, p in prof.items())
+
+
+def test_hubs_and_authorities(spark, scratch):
+    write_lines(spark, scratch, "link_lines", ["0 1", "0 2", "1 2", "2 0"])
+    got = {r.id: (r.hub, r.authority) for r in L.hubs_and_authorities(spark, scratch).collect()}
+    assert got["0"][0] == pytest.approx(0.850650806829) and got["2"][1] == pytest.approx(0.850650807203)
+    assert got["1"] == pytest.approx((0.525731112390, 0.525731108234))
+
+
+def test_hubs_equal_powers_of_a_matrix(spark, sf_small):
+    edges = [(r.src, r.dst) for r in read_edges(spark, sf_small).collect()]
+    names, ends = np.unique(np.array(edges), return_inverse=True)
+    links = np.zeros((len(names), len(names)))
+    np.add.at(links, tuple(ends.reshape(-1, 2).T), 1.0)
+    hub = np.ones(len(names))
+    for _ in range(10):
+        authority = links.T @ hub
+        hub = links @ authority
+        hub, authority = hub / np.linalg.norm(hub), authority / np.linalg.norm(authority)
+    got = {r.id: (r.hub, r.authority) for r in L.hubs_and_authorities(spark, sf_small).collect()}
+    assert got == {name: pytest.approx(want, abs=1e-12) for name, want in zip(names, zip(hub, authority))}
+    empty = hubs_and_authorities(spark.createDataFrame([], "src string, dst string"))
+    assert empty.collect() == []
