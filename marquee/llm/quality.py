@@ -30,8 +30,11 @@ TARGET_DOCUMENTS = 20_000
 SMOOTHING = 1.0
 #: Features by which long and short texts are weighed alike.
 LENGTH = 1000
+#: Features that every text gets on top of its own, each as good as the target's average,
+#: so that a short text is not judged by a handful of chance features.
+PRIOR = 100
 #: Share of the target documents whose weight is enough for any document.
-REACHED = 0.998
+REACHED = 0.9995
 
 
 def features(text: bytes) -> np.ndarray:
@@ -66,12 +69,15 @@ def feature_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """Log-ratio of a text's features, as if it had ``LENGTH`` of them; 0 for texts without any."""
+def log_weight(text: Column, ratios: np.ndarray, average: float) -> Column:
+    """Log-ratio of a text's features, as if it had ``LENGTH`` of them; 0 for texts without any.
+
+    ``average`` is the mean ratio of the target text's features, which ``PRIOR`` more features have.
+    """
 
     def ratio(text: bytes) -> float:
         found = features(text)
-        return float(LENGTH * ratios[found].mean()) if len(found) else 0.0
+        return float(LENGTH * (ratios[found].sum() + PRIOR * average) / (len(found) + PRIOR)) if len(found) else 0.0
 
     @F.arrow_udf(T.DoubleType())
     def weigh(texts: pa.Array) -> pa.Array:
@@ -82,8 +88,10 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
 
 
 def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4096) -> float:
-    """The exact ``k``-th largest value of a column, by counting values in ever narrower bins."""
-    low, high = df.agg(F.min(column), F.max(column)).first()
+    """The exact ``k``-th largest value of a column, by counting values in ever narrower bins; the smallest if there are fewer."""
+    low, high, rows = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    if k >= rows:
+        return low if rows else float("-inf")
     while low < high:
         width = (high - low) / bins
         at = F.least(F.floor((F.col(column) - low) / width), F.lit(bins - 1))
@@ -107,7 +115,8 @@ def resample(docs: DataFrame, good: DataFrame, *, key: str = "doc_id", text: str
     Adds three columns to ``docs``, in place of any of the same name:
     ``log_weight``, ``sampling_key`` and ``selected``.  A null or empty text
     has log-weight 0.  Rows with the same key and text are selected or rejected
-    together, which can make the sample larger than ``k``.  Without good
+    together, which can make the sample larger than ``k``; with fewer than ``k``
+    rows all are selected.  Without good
     documents there is nothing to compare with, and all rows are selected.
     """
     target = good.select(F.col(key).alias("_target")).where("_target is not null").distinct().orderBy(F.xxhash64("_target", F.lit(seed)), "_target").limit(target_documents)
@@ -115,11 +124,12 @@ def resample(docs: DataFrame, good: DataFrame, *, key: str = "doc_id", text: str
     counts = feature_counts(marked)
     if not counts[1].any():
         return docs.withColumns({"log_weight": F.lit(0.0), "sampling_key": F.lit(0.0), "selected": F.lit(True)})
+    average = lambda ratios: float(np.average(ratios, weights=counts[1]))
     raw, wanted = np.log((counts + SMOOTHING) / (counts.sum(1, keepdims=True) + SMOOTHING * counts.shape[1]))
 
     def weighed(df: DataFrame, key: str, text: str) -> DataFrame:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
-        return df.withColumn("log_weight", log_weight(F.col(text), wanted - raw)).withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
+        return df.withColumn("log_weight", log_weight(F.col(text), wanted - raw, average(wanted - raw))).withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
 
     keys = saved(weighed(marked, "key", "text").select("log_weight", "sampling_key", "target"), "sampling-keys")
     if k is None:

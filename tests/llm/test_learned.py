@@ -81,6 +81,7 @@ def test_sampling(spark):
     assert quality.resample(docs.limit(0), good).count() == 0
     values = [float(x) for x in np.random.default_rng(3).normal(0, 100, 999)] + [5.0, 5.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert quality.kth_largest(df, "v", 5000) == min(values)
     assert [quality.kth_largest(df, "v", k) for k in (1, 500, 1001)] == [sorted(values, reverse=True)[k - 1] for k in (1, 500, 1001)]
 
 
