@@ -3,8 +3,8 @@
 A mask takes four words out of a stretch of five.  Hashing the taken words at
 every position finds all stretches in which at most one word has been replaced.
 Any text that agrees with an item in four words of five has such a stretch, so
-none is missed.  The hashes of all documents are joined with those of the
-benchmark.  A hit only tells how an item and a document line up: from there, all
+none is missed.  Items of fewer words than that are hashed whole.  The hashes of
+all documents are joined with those of the benchmark.  A hit only tells how an item and a document line up: from there, all
 words of the item are compared with those of the document, and the document
 counts as contaminated if enough of them agree.
 
@@ -53,11 +53,21 @@ def pieces(rows: DataFrame, hashes: str) -> DataFrame:
     return padded.select(*kept, "start", F.slice("padded", F.col("start") + 1, LEAD + PIECE + COMPARED_WORDS).alias("piece"))
 
 
-def seeds(cut: DataFrame) -> DataFrame:
-    """One row for each mask and position of the pieces, with its ``seed`` and the place ``at`` in the piece."""
+def whole(n: int, words: list[Column]) -> Column:
+    """The seed of an item of ``n`` words that is too short for the masks."""
+    return F.xxhash64(F.lit(-n), *words)
+
+
+def seeds(cut: DataFrame, short: list[int]) -> DataFrame:
+    """One row for each mask and position of the pieces, with its ``seed`` and the place ``at`` in the piece.
+
+    ``short`` lists the lengths below ``STRETCH`` for which all words in line make up a seed as well.
+    """
     shifted = F.arrays_zip(*[F.slice("piece", LEAD + 1 + i, PIECE).alias(f"word_{i}") for i in range(STRETCH)])
     spread = cut.select("*", F.posexplode(shifted).alias("at", "stretch"))
-    taken = [F.when(F.col(f"stretch.word_{mask[-1]}").isNotNull(), F.xxhash64(F.lit(i), *[f"stretch.word_{place}" for place in mask])) for i, mask in enumerate(MASKS)]
+    word = lambda place: F.col(f"stretch.word_{place}")
+    taken = [F.when(word(mask[-1]).isNotNull(), F.xxhash64(F.lit(i), *map(word, mask))) for i, mask in enumerate(MASKS)]
+    taken += [F.when(word(n - 1).isNotNull(), whole(n, [word(i) for i in range(n)])) for n in short]
     return spread.select(*cut.columns, "at", F.explode(F.array(*taken)).alias("seed")).where("seed is not null")
 
 
@@ -76,14 +86,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id",
     Returns one row for each document and item with ``key``, ``item_key`` and
     ``similarity``, the best share of agreeing words.  Case, punctuation and
     white space don't count.  Of items beyond 50 words, 80 % of 50 words in line
-    are enough.  Items below five words are too common to look for.  Null and
-    empty texts hold nothing; rows that share a key are one document.
+    are enough.  Items below five words must be there in full.  Null and empty
+    texts, and items without words, hold nothing; rows that share a key are one
+    document.
     """
-    items = benchmark.select(F.col(item_key).alias("_item"), word_hashes(F.col(item_text)).alias("_words")).where(F.size("_words") >= STRETCH).distinct()
+    items = benchmark.select(F.col(item_key).alias("_item"), word_hashes(F.col(item_text)).alias("_words")).where(F.size("_words") > 0).distinct()
     cut = pieces(items.select("_item", F.xxhash64("_item", "_words").alias("text_no"), F.size("_words").alias("n_words"), "_words"), "_words")
-    found = seeds(cut).select("seed", "text_no", "start", F.col("at").alias("item_at"))
+    place = ("text_no", "start", F.col("at").alias("item_at"))
+    found = seeds(cut.where(F.col("n_words") >= STRETCH), []).select("seed", *place)
+    short = [row.n_words for row in cut.where(F.col("n_words") < STRETCH).select("n_words").distinct().collect()]
+    for n in short:
+        entire = whole(n, [F.get("piece", F.lit(LEAD + i)) for i in range(n)])
+        found = found.unionByName(cut.where(F.col("n_words") == n).select(entire.alias("seed"), "text_no", "start", F.lit(0).alias("item_at")))
     blocks = -(-found.count() // BLOCK_SEEDS) or 1
-    rows = seeds(pieces(docs.select(F.col(key).alias("_key"), word_hashes(F.col(text)).alias("_words")), "_words").drop("start"))
+    rows = seeds(pieces(docs.select(F.col(key).alias("_key"), word_hashes(F.col(text)).alias("_words")), "_words").drop("start"), short)
     around = lambda piece, at: F.slice(piece, F.col(at) + 1, LEAD + COMPARED_WORDS)
 
     def hits(block: int) -> DataFrame:
