@@ -3,7 +3,8 @@
 A fingerprint keeps every hash of a five-word shingle that is below a fixed
 share of all possible hashes.  As the bound is the same for all texts, the
 fingerprint of a collection is the union of those of its parts, and a short
-text can be looked up in a long one.
+text can be looked up in a long one.  A text so short that no hash of it is below
+the bound is compared by all of its hashes instead.
 
 Everything runs as SQL functions.
 """
@@ -44,6 +45,22 @@ def containment(one: Column, other: Column) -> Column:
     return F.size(F.array_intersect(one, other)) / F.least(F.size(one), F.size(other))
 
 
+def add_likeness(df: DataFrame, pairs: dict[str, tuple[str, str, str, str]]) -> DataFrame:
+    """Add the containment of two texts for each entry of ``pairs``: name, both texts and both fingerprints.
+
+    Fingerprints are compared where both have hashes below the bound.  Elsewhere
+    one text is short, and all shingles of the two are compared.
+    """
+    for name, (one, other, one_print, other_print) in pairs.items():
+        bare = (F.get(one_print, F.lit(0)) >= LARGEST) | (F.get(other_print, F.lit(0)) >= LARGEST)
+        df = df.withColumn("_bare", bare & (F.col(one_print) != F.col(other_print)))
+        for side, text in (("_one", one), ("_other", other)):
+            df = df.withColumn("_words", F.when(F.col("_bare"), words(F.col(text))))
+            df = df.withColumn(side, F.when(F.col("_bare"), F.array_distinct(shingle_hashes(F.col("_words")))))
+        df = df.withColumn(name, F.when(F.col("_bare"), containment(F.col("_one"), F.col("_other"))).otherwise(containment(F.col(one_print), F.col(other_print))))
+    return df.drop("_bare", "_words", "_one", "_other")
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as hexadecimal numbers of 16 digits, one after the other."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
@@ -90,15 +107,16 @@ def compare_with_edits(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), length - half), F.substring(F.col("next_text"), F.lit(1), half))
-    compared = add_fingerprint(both.select("key", length.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own"), F.col("edited"), "changed")
+    compared = add_fingerprint(both.select("key", length.cast("bigint").alias("n_chars"), edited.alias("edited"), "own", "next_own", "text", "next_text"), F.col("edited"), "changed")
+    compared = add_likeness(compared, {"near_edited": ("text", "edited", "own", "changed"), "near_next": ("text", "next_text", "own", "next_own")})
     return compared.select(
         F.col("key").alias(key),
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("changed")).alias("edited_fingerprint"),
-        containment(F.col("own"), F.col("changed")).alias("near_edited"),
-        containment(F.col("own"), F.col("next_own")).alias("near_next"),
+        "near_edited",
+        "near_next",
     )
 
 

@@ -19,11 +19,18 @@ def test_leaks(spark):
     docs = [(1, around(items[0])), (2, around([w.upper() + "!" for w in items[1]])), (3, around(changed)), (4, around(items[2][10:65])), (5, around(items[3])), (6, around(items[1][:9])), (7, None), (8, ""), (9, around([])), (1, around(items[0])), (None, around(items[0]))]
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(9, None)], "item_id int, text string")
     rows = spark.createDataFrame(docs, "doc_id int, text string")
-    want = {(1, 0), (2, 1), (3, 1), (4, 2), (None, 0)}
+    want = {(1, 0), (2, 1), (3, 1), (4, 2), (5, 3), (None, 0)}
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(rows, benchmark).collect()} == want
     assert decontamination.contaminated(rows, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_must_be_there_in_full(spark):
+    items = ["yes", "two words", "What is it?", "one two three four"]
+    docs = ["Well, YES.", "yesterday two; words", "what it is", "what is it", "one two three five", "0 one two three four", "two", ""]
+    got = decontamination.contaminated(spark.createDataFrame(enumerate(docs), "doc_id int, text string"), spark.createDataFrame([*enumerate(items), (9, "?")], "item_id int, text string"))
+    assert {tuple(r) for r in got.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0)}
+
+
 def test_leaks_with_replaced_words(spark):
     """Wherever the replaced words are, four agreeing words of five are enough and fewer aren't."""
     rng = random.Random(5)
@@ -73,3 +80,18 @@ def test_part_of_a_long_text(spark):
     df = spark.createDataFrame([(" ".join(words), " ".join(words[1000:2000]))], "long string, short string")
     both = sketches.add_fingerprint(sketches.add_fingerprint(df, sketches.F.col("long"), "a"), sketches.F.col("short"), "b")
     assert both.select(sketches.containment(sketches.F.col("a"), sketches.F.col("b"))).first()[0] > 0.99
+
+
+def test_short_texts_are_found_in_long_ones(spark):
+    """Each short text is a stretch of the long one that follows it, so it is contained in full, or not in it at all."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
+    rows, want = [], {}
+    for i in range(120):
+        long = [word() for _ in range(400)]
+        at, n = rng.randrange(380), rng.randrange(5, 20)
+        inside = i % 4 > 0
+        want[2 * i] = float(inside)
+        rows += [(2 * i, " ".join(long[at : at + n] if inside else [word() for _ in range(n)])), (2 * i + 1, " ".join(long))]
+    got = {r.doc_id: r.near_next for r in sketches.compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: got[i] for i in want} == want
