@@ -88,15 +88,22 @@ def group_close(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 def near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Fingerprint every document and name the group of near-duplicates it is in.
 
-    Returns one row per document with ``key``, ``fingerprint`` (bigint) and
-    ``component_id``, the smallest key that links can reach, the document's own
-    included.  Texts without words have fingerprint 0 and are linked like any
-    other.  Rows that repeat a key are one document.  A row without a key takes
-    the group of its fingerprint, or null if all rows of the group lack a key.
+    Returns one row for each row of ``docs`` with ``key``, ``fingerprint``
+    (bigint) and ``component_id``, the smallest key that links can reach, the
+    document's own included.  Texts without words have fingerprint 0 and are
+    linked like any other.  Rows that repeat a key are linked by their texts
+    alone, so a key with several texts can be in several groups.  A row without a
+    key takes the group of its fingerprint, or null if all rows of the group lack
+    a key.
     """
     prints = saved(fingerprints(docs, key=key, text=text, shingle_words=shingle_words).withColumnRenamed(key, "key"), "fingerprints")
-    nodes = saved(prints.groupBy("fingerprint").agg(F.min("key").alias("id")), "distinct-fingerprints")
-    groups = nodes.join(group_close(nodes.where("id is not null"), distance), "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    nodes = saved(prints.groupBy("fingerprint").agg(F.min("key").alias("smallest")), "distinct-fingerprints")
+    # Keys may repeat, so fingerprints are linked by themselves, and the smallest key of each group is found afterwards.
+    grouped = group_close(nodes.select("fingerprint", F.col("fingerprint").alias("id")), distance).withColumnRenamed("id", "fingerprint")
+    named = saved(nodes.join(grouped, "fingerprint"), "named-fingerprints")
+    smallest = named.groupBy("component").agg(F.min("smallest").alias("component_id"), F.count("*").alias("n"))
+    apart = smallest.where("n > 1").select("component", "component_id")
+    groups = named.join(apart, "component", "left").select("fingerprint", F.coalesce("component_id", "smallest").alias("component_id"))
     return prints.join(groups, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
 
 

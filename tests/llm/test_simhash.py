@@ -75,7 +75,20 @@ def test_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_a_key_with_several_texts(spark):
+    docs = spark.createDataFrame([(5, "one text"), (5, "another one"), (3, "one text"), (5, "one text")], "doc_id int, text string")
+    got = sorted((r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect())
+    assert got == [(3, 3), (5, 3), (5, 3), (5, 5)]
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 50), (60, 61), (61, 60)], "a bigint, b bigint")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {61: 60}
+
+
+def test_components_around_hubs(spark):
+    """Two stars with the smallest node at the end of a ray, and links between the rays of one."""
+    links = [(1000, i) for i in range(300)] + [(2000, i) for i in range(1001, 1400)] + [(i, i + 1) for i in range(1001, 1100)]
+    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert got == {i: 0 for i in [*range(1, 300), 1000]} | {i: 1001 for i in [*range(1002, 1400), 2000]}
