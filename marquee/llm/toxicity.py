@@ -34,6 +34,10 @@ LOOKALIKE, INSERTED, STRETCHED = -1.5, -0.5, -1.0
 #: Three or more characters by themselves, with white space or signs between them.
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[!|@$+(€])(?:[\s.*_-]{1,3}(?:[^\W_]|[!|@$+(€])){2,}(?![^\W_])")
 GAPS = re.compile(r"[\s.*_-]+")
+#: So many figures or signs in line are a number, not part of a word.
+NUMBERS = re.compile(r"[\W\d_]{4,}")
+#: The only path before anything is read: no text, and nothing in the place of the last two letters.
+START = {"  ": (0.0, "")}
 #: Characters of a spaced word, at most.
 SPACED_CHARS = 20
 DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][^a-zA-Z\s]*[\d!|@$+(€*._-]+[^\W\d_]|[\d@$(€][^\W\d_]|[^\W\d_]\d", re.ASCII)
@@ -62,43 +66,61 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """The likeliest plain word; a word without any letter or lookalike becomes empty."""
-        return self._decode(word)[1]
+        paths = START
+        for run in re.finditer(r"(.)\1*", word, re.DOTALL):
+            paths = self._read(paths, run[1], len(run[0]))
+        return self._ended(paths)[1]
 
     def restore_spaced(self, spaced: str) -> list[str]:
-        """The likeliest plain words of characters with gaps between them."""
-        signs = GAPS.sub("", spaced)
-        paths: list[tuple[float, int, str]] = [(0.0, 0, "")]  # the best way to each gap: its chance, where its last word begins, and that word
-        for end in range(1, len(signs) + 1):
-            ways = []
-            for begin in range(max(0, end - SPACED_CHARS), end):
-                chance, word = self._decode(signs[begin:end])
-                known = self._words.get(word, -math.inf) + LOOKALIKE * sum(not c.isalpha() for c in signs[begin:end])
-                ways.append((paths[begin][0] + max(chance, known), begin, word))
-            paths.append(max(ways))
+        """The likeliest plain words of characters with gaps between them.
+
+        Figures are looked up as letters only where letters are near: behind
+        ``NUMBERS`` signs in line without one, a word can't go on.
+        """
+        signs = NUMBERS.sub(" ", GAPS.sub("", spaced))
+        return [word for part in signs.split() for word in self._split(part)]
+
+    def _split(self, signs: str) -> list[str]:
+        """The likeliest words that signs in line spell, each at most ``SPACED_CHARS`` long."""
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(signs)  # the best way to each gap: its chance, where its last word begins, and that word
+        for begin in range(len(signs)):
+            paths = before = START
+            length = replaced = 0
+            for end in range(begin + 1, min(begin + SPACED_CHARS, len(signs)) + 1):
+                sign = signs[end - 1]
+                if length and sign == signs[end - 2]:
+                    length += 1
+                else:
+                    before, length = paths, 1
+                paths = self._read(before, sign, length)
+                replaced += not sign.isalpha()
+                chance, word = self._ended(paths)
+                known = self._words.get(word, -math.inf) + LOOKALIKE * replaced
+                best[end] = max(best[end], (best[begin][0] + max(chance, known), begin, word))
         words, at = [], len(signs)
         while at:
-            _, at, word = paths[at]
+            _, at, word = best[at]
             words.append(word)
         return words[::-1]
 
-    def _decode(self, word: str) -> tuple[float, str]:
-        paths = {"  ": (0.0, "")}
-        for run in re.finditer(r"(.)\1*", word, re.DOTALL):
-            sign, length = run[1], len(run[0])
-            if sign.isalpha():
-                readings = [(sign * min(length, 2), 0.0 if length < 3 else STRETCHED)] + [(sign, STRETCHED)] * (length > 1)
-            else:
-                readings = [(letter * min(length, 2), LOOKALIKE) for letter in LOOKALIKES.get(sign, "")] + [(letter, LOOKALIKE + STRETCHED) for letter in LOOKALIKES.get(sign, "") if length > 1]
-                readings += [("", INSERTED if not sign.isdigit() else 4 * LOOKALIKE)]
-            following: dict[str, tuple[float, str]] = {}
-            for before, (chance, text) in paths.items():
-                for letters, cost in readings:
-                    now, last = chance + cost, before
-                    for letter in letters:
-                        now, last = now + self._chance(last, letter), last[1] + letter
-                    if last not in following or following[last][0] < now:
-                        following[last] = (now, text + letters)
-            paths = following
+    def _read(self, paths: dict[str, tuple[float, str]], sign: str, length: int) -> dict[str, tuple[float, str]]:
+        """Go on by one sign, written ``length`` times; ``paths`` has the likeliest text for each two last letters."""
+        if sign.isalpha():
+            readings = [(sign * min(length, 2), 0.0 if length < 3 else STRETCHED)] + [(sign, STRETCHED)] * (length > 1)
+        else:
+            readings = [(letter * min(length, 2), LOOKALIKE) for letter in LOOKALIKES.get(sign, "")] + [(letter, LOOKALIKE + STRETCHED) for letter in LOOKALIKES.get(sign, "") if length > 1]
+            readings += [("", INSERTED if not sign.isdigit() else 4 * LOOKALIKE)]
+        following: dict[str, tuple[float, str]] = {}
+        for before, (chance, text) in paths.items():
+            for letters, cost in readings:
+                now, last = chance + cost, before
+                for letter in letters:
+                    now, last = now + self._chance(last, letter), last[1] + letter
+                if last not in following or following[last][0] < now:
+                    following[last] = (now, text + letters)
+        return following
+
+    def _ended(self, paths: dict[str, tuple[float, str]]) -> tuple[float, str]:
         return max((chance + self._chance(last, " "), text) for last, (chance, text) in paths.items())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -113,3 +114,15 @@ def test_spaced_words(spark):
     labels = spark.createDataFrame([(i, int(i < 36)) for i in range(96)], "doc_id int, toxic int")
     scores = {r.doc_id: r.score for r in toxicity.score(docs, labels).collect()}
     assert [scores[96 + i] >= 0.7 for i in range(9)] == [True] * 6 + [False] * 3
+
+
+@pytest.mark.parametrize("pattern", ["0 1 2 3 4 5 6 7 8 9 ", "a b c d e f g h ", "1 a 0 b ", "i d i o t "])
+def test_long_spaced_texts_take_time_in_proportion(pattern):
+    """A table of single figures or letters is read once; the plain version decodes every stretch anew."""
+    restorer = toxicity.Restorer({"idiot": 5, "garden": 9, "dog": 20})
+    times = []
+    for repeats in (100, 400):
+        start = time.perf_counter()
+        restorer.restore_spaced(pattern * repeats)
+        times.append(time.perf_counter() - start)
+    assert times[1] < 12 * times[0] + 0.1 and times[1] < 10
