@@ -29,7 +29,7 @@ from marquee.operators import documents as D
 from marquee.operators.near_texts import nearest_texts
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
-from marquee.sources.document_store import latest_version, read_collection, require_documents, write_collection
+from marquee.sources.document_store import latest_version, read_collection, replace_documents, require_documents, write_collection
 from marquee.sources.lines import empty_lines, read_line_table, read_optional_text, read_text_lines, table_path
 from marquee.sources.movie_files import (
     CAST,
@@ -45,7 +45,7 @@ from marquee.sources.movie_files import (
     valid_records,
 )
 from marquee.sources.quoted_records import read_quoted_records
-from marquee.sources.storage import new_work_dir
+from marquee.sources.storage import new_work_dir, stored
 
 DEFAULT_TITLE = "Harbor of Lanterns (2001)"
 
@@ -472,18 +472,16 @@ def affected_movies(all_files: MovieLines, new_files: MovieLines) -> DataFrame:
 def merge_appended_lines(spark: SparkSession, store_dir: str, all_files: MovieLines, new_files: MovieLines) -> str:
     """Merge a batch of appended lines into the stored collection.
 
-    A store with no version yet counts as an empty collection.  Only affected documents are rebuilt (from all lines); untouched documents
-    are copied from the current version.  The result is written as a new
-    version, so a failed merge leaves the stored collection as it was.
+    Only documents that the batch can change are rebuilt, from all lines, and
+    only files that hold one of them are written anew.  The result is a new
+    version, so a failed merge leaves the stored collection as it was.  A store
+    with no version yet counts as an empty collection.
     """
+    touched = stored(affected_movies(all_files, new_files), "affected-movies")
+    rebuilt = all_files.documents(only_ids=touched).select(*D.DOCUMENT_COLUMNS)
     if latest_version(spark, store_dir) is None:
-        current = spark.createDataFrame([], D.DOCUMENT_SCHEMA)
-    else:
-        current = read_collection(spark, store_dir)
-    touched = affected_movies(all_files, new_files)
-    rebuilt = all_files.documents(only_ids=touched)
-    kept = current.join(touched, "_id", "left_anti").select(*D.DOCUMENT_COLUMNS)
-    return write_collection(kept.unionByName(rebuilt.select(*D.DOCUMENT_COLUMNS)), store_dir)
+        return write_collection(rebuilt, store_dir)
+    return replace_documents(store_dir, touched, rebuilt)
 
 
 def default_cut(files: MovieLines) -> int:
@@ -514,7 +512,7 @@ def document_change_log(spark: SparkSession, source_dir: str, cut: int | None =
     files = MovieLines.read(spark, source_dir)
     cut = default_cut(files) if cut is None else cut
     old = files.up_to(cut)
-    touched = affected_movies(files, files.after(cut))
+    touched = stored(affected_movies(files, files.after(cut)), "affected-movies")
     before = old.documents(only_ids=touched)
     after = files.documents(only_ids=touched)
     return D.compare_collections(before, after)

@@ -125,6 +125,24 @@ def test_upsert_equals_full_build(spark, sf_small, scratch, cut):
     assert merged == full
 
 
+def test_small_batches_leave_most_files_alone(spark, sf_small, scratch):
+    """Appended lines, made up for the test: a correction, a new movie, a link to it; then none at all."""
+    files, store = M.MovieLines.read(spark, sf_small), f"{scratch}/store of documents"
+    M.store_documents(files, store)
+    before = set(read_collection(spark, store).inputFiles())
+    end = 10**9
+    first = files.movies().orderBy("_id").first()._id
+    batches = [[("movie", f"{first},Corrected title,1999")], [("movie", "new,Brand new,2020"), ("cast", "1,new,Herself")], [("movie", "too,short")]]
+    for i, batch in enumerate(batches):
+        new = M.MovieLines(**{kind: spark.createDataFrame([(end + i, line) for k, line in batch if k == kind], "line_no bigint, line string") for kind in TABLES})
+        files = M.MovieLines(**{kind: getattr(files, kind).unionByName(getattr(new, kind)) for kind in TABLES})
+        M.merge_appended_lines(spark, store, files, new)
+        merged = read_collection(spark, store)
+        assert {r._id: _doc_dict(r) for r in merged.collect()} == {r._id: _doc_dict(r) for r in files.documents().collect()}
+        assert len(before - set(merged.inputFiles())) == 1
+    assert M.lookup_in_store(spark, store, "Brand new").first().cast_count == 1
+
+
 def test_change_log_against_two_builds(spark, sf_small, scratch):
     cut = 200
     for table in TABLES.values():
