@@ -32,12 +32,14 @@ def _large_star(links: DataFrame, n_links: int) -> DataFrame:
     return _with_smallest(both.where("b > a"), smallest, n_links).select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(links: DataFrame, n_links: int) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them.
+
+    Hubs need no care here: the step before has linked their larger neighbours to a smaller node.
+    """
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = down.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
-    lower = _with_smallest(down, smallest, n_links).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return lower.unionByName(smallest.select("a", F.col("m").alias("b")))
+    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
+    return down.join(smallest, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(smallest.select("a", F.col("m").alias("b")))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def components(links: DataFrame) -> DataFrame:
     links, before = saved(links.select("a", "b").where("a != b").distinct(), "links"), None
     n_links = links.count()
     while True:
-        links = saved(_small_star(_large_star(links, n_links), n_links).distinct(), "links")
+        links = saved(_small_star(_large_star(links, n_links)).distinct(), "links")
         now = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
