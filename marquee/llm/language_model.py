@@ -1,20 +1,23 @@
-"""Language-model scores of documents from a small log-bilinear model.
-
-The probability of a token is the product of two parts.  The first is the
-probability of its class given the class of the token before it, from a
-log-bilinear model: one vector for each class as context, one as target, and a
-bias.  Frequent words have a class each; all others share classes by their last
-two letters, which mostly tells their language and form.  The second part is the share of
-the word in its class, from counts over the whole training corpus.
-
-The model is trained with noise-contrastive estimation.  The class pairs of all
-training documents are counted on the cluster, so the expected loss over data
-and noise can be computed exactly, without drawing samples.  Its size depends
-on the number of classes only.  As there are so few classes, one matrix product
-gives the normalised log-probabilities of all pairs.
+"""Language-model scores of documents from a log-bilinear model.
+
+The probability of a token given the one before it is its frequency times
+``exp(context vector . target vector)``, normalised over all tokens.  Each word
+above a count threshold has two vectors of its own.  Rarer words share vectors
+by their last two letters, which mostly tells their language and form.  The
+threshold grows with the square root of the corpus, and so does the number of
+words with vectors.  All pairs of neighbouring tokens are counted over the whole
+training corpus, as a table on the cluster.
+
+The vectors are trained with noise-contrastive estimation: tell the tokens that
+follow a context from noise drawn by frequency.  While the target vectors stand
+still, this is a separate logistic regression for each context, and the other
+way round.  So the two sides take turns, and tasks fit blocks of rows on their
+own.  The expected loss over all noise words is computed exactly, by matrix
+products.  The same products give the sum that normalises each context.
 
 Null texts count as empty and consist of the end token.  Documents without an
 id belong to the training part.  Each row is scored by itself, repeated or not.
+Without training texts, all tokens are equally likely.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -34,35 +37,54 @@ from marquee.llm.texts import held_out, read_documents, saved, small_batches, te
 
 #: The token that ends a text; white space is never part of a word.
 END = b" "
-#: Tokens that are counted before a task hands its counts on.
-HELD_TOKENS = 500_000
+#: Distinct tokens, or pairs, that a task holds before it hands its counts on.
+HELD_TOKENS, HELD_PAIRS = 500_000, 4_000_000
+#: Entries of the part of the pair matrix that is fitted at once.
+BLOCK_ENTRIES = 1 << 19
+#: Tokens of which the vectors are multiplied at once.
+SCORED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Sizes of the model.  None of them grows with the corpus."""
+    """Sizes of the model.
+
+    A word has its own vectors from ``own_vectors * sqrt(tokens)`` occurrences,
+    so at most ``sqrt(tokens) / own_vectors`` words do.  Workers also hold the
+    counts of words with at least one in ``shipped_share`` tokens; the rest are
+    joined, which changes no score.
+    """
 
-    word_classes: int = 512
-    ending_classes: int = 256
-    shipped_words: int = 300_000  # whose counts each worker holds; the rest are joined
-    dimensions: int = 48
+    own_vectors: float = 0.05
+    endings: int = 256
+    shipped_share: int = 2_000_000
+    dimensions: int = 32
     noise: int = 10
-    steps: int = 250
-    rate: float = 0.03
-    prior: float = 300.0  # observations of a context that weigh as much as the classes' overall frequency
+    turns: int = 3
+    steps: int = 20
+    rate: float = 0.1
+    ridge: float = 3.0  # observations' worth of pull towards 0
+    prior: float = 30.0  # observations of a context that weigh as much as frequency alone
 
 
 @dataclass
 class Model:
-    """What a worker needs to turn tokens into scores."""
+    """What a worker needs to turn tokens into scores.
+
+    Classes are the words with vectors of their own, then the shared endings.
+    """
 
     settings: Settings
-    numbers: dict[bytes, int]  # of the shipped words
-    log_counts: np.ndarray  # log10(count + 0.5)
-    classes: np.ndarray
-    class_sizes: np.ndarray  # log10 of the smoothed count of each class that words share, else the log-count of its word
-    log_total: float
-    table: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))  # log10 P(class | class before)
+    numbers: dict[bytes, int]  # of the shipped words, most frequent first
+    log_counts: np.ndarray  # log10(count + 0.5); the last entry is 0 and stands for words that aren't shipped
+    own: int  # so many words have vectors of their own
+    seen: np.ndarray  # occurrences of each class
+    frequency: np.ndarray  # smoothed share of each class
+    log_base: float  # log10 of what counts are divided by for the base score
+    log_total: float  # and for the model
+    context: np.ndarray
+    target: np.ndarray
+    normaliser: np.ndarray  # of each context
 
     def read(self, texts: list[bytes]) -> tuple[list[bytes], list[int], np.ndarray, np.ndarray]:
         """Tokens, how many there are up to the end of each text, their numbers (-1: not shipped) and classes."""
@@ -73,11 +95,27 @@ class Model:
             tokens.append(END)
             ends.append(len(tokens))
         numbers = np.fromiter((self.numbers.get(x, -1) for x in tokens), np.int64, len(tokens))
-        classes = self.classes[numbers]
-        for i in np.flatnonzero(numbers < 0).tolist():
-            classes[i] = self.settings.word_classes + crc32(tokens[i][-2:]) % self.settings.ending_classes
+        classes = numbers.copy()
+        for i in np.flatnonzero((numbers < 0) | (numbers >= self.own)).tolist():
+            classes[i] = self.own + crc32(tokens[i][-2:]) % self.settings.endings
         return tokens, ends, numbers, classes
 
+    def before(self, classes: np.ndarray) -> np.ndarray:
+        """The class before each token; a text begins after an end."""
+        end = self.numbers.get(END, -1)
+        first = end if 0 <= end < self.own else self.own + crc32(END) % self.settings.endings
+        return np.concatenate([[first], classes[:-1]])
+
+    def gain(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """By how much (log10) a token is likelier after the one before it than by frequency alone."""
+        gains = np.empty(len(classes))
+        for i in range(0, len(classes), SCORED_AT_ONCE):
+            context, target = before[i : i + SCORED_AT_ONCE], classes[i : i + SCORED_AT_ONCE]
+            ratio = np.exp(np.einsum("ij,ij->i", self.context[context], self.target[target])) / self.normaliser[context]
+            seen = self.seen[context]
+            gains[i : i + SCORED_AT_ONCE] = np.log10((seen * ratio + self.settings.prior) / (seen + self.settings.prior))
+        return gains
+
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """How often each token occurs in a table with the one column ``text``."""
@@ -100,73 +138,123 @@ def _counted(found: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"token": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
 
 
-def count_pairs(texts: DataFrame, model) -> np.ndarray:
-    """How often each class follows each other class, over all texts."""
+def count_pairs(texts: DataFrame, model) -> DataFrame:
+    """How often each class follows each other class: ``context``, ``target``, ``n``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
-        size = known.settings.word_classes + known.settings.ending_classes
-        total, end = np.zeros(size * size, np.int64), int(known.read([b""])[3][0])
+        held: list[np.ndarray] = []
         for batch in small_batches(batches):
             classes = known.read(text_bytes(batch.column(0)))[3]
-            before = np.concatenate([[end], classes[:-1]])
-            total += np.bincount(before * size + classes, minlength=len(total))
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int64()), "n": pa.array(total[pairs], pa.int64())})
-
-    found = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    settings = model.value.settings
-    size = settings.word_classes + settings.ending_classes
-    total = np.zeros(size * size)
-    total[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return total.reshape(size, size)
-
-
-def train(pairs: np.ndarray, settings: Settings) -> np.ndarray:
-    """Fit the log-bilinear model to counted pairs; returns log10 P(class | class before)."""
-    size, rng = len(pairs), np.random.default_rng(7)
-    seen = pairs.sum(1, keepdims=True)
-    frequency = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * size)
-    share = pairs / max(pairs.sum(), 1)
-    expected_noise = settings.noise * share.sum(1, keepdims=True) * frequency
-    parts = [rng.normal(0, 0.1, (size, settings.dimensions)), rng.normal(0, 0.1, (size, settings.dimensions)), np.log(frequency)]
-    mean, square = [np.zeros_like(x) for x in parts], [np.zeros_like(x) for x in parts]
+            held.append(known.before(classes) * len(known.seen) + classes)
+            if sum(map(len, held)) > HELD_PAIRS:
+                yield _distinct(held)
+                held = []
+        if held:
+            yield _distinct(held)
+
+    size = len(model.value.seen)
+    counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counted.select(F.expr(f"int(pair div {size})").alias("context"), F.expr(f"int(pair % {size})").alias("target"), "n")
+
+
+def _distinct(held: list[np.ndarray]) -> pa.RecordBatch:
+    pairs, n = np.unique(np.concatenate(held), return_counts=True)
+    return pa.RecordBatch.from_pydict({"pair": pa.array(pairs, pa.int64()), "n": pa.array(n, pa.int64())})
+
+
+def fit_rows(rows: np.ndarray, seen: np.ndarray, noise: np.ndarray, fixed: np.ndarray, settings: Settings) -> np.ndarray:
+    """Fit vectors that tell what was ``seen`` from ``noise`` (expected counts), given the other side's vectors."""
+    weight = seen.sum(1, keepdims=True) + settings.ridge
+    both = seen + noise
+    mean, square = np.zeros_like(rows), np.zeros_like(rows)
     for step in range(1, settings.steps + 1):
-        context, target, bias = parts
-        logits = context @ target.T + bias
-        from_data = 1 / (1 + np.exp(np.clip(np.log(settings.noise * frequency) - logits, -50, 50)))
-        slope = share * (1 - from_data) - expected_noise * from_data
-        for i, gradient in enumerate((slope @ target, slope.T @ context, slope.sum(0))):
-            mean[i] = 0.9 * mean[i] + 0.1 * gradient
-            square[i] = 0.99 * square[i] + 0.01 * gradient**2
-            parts[i] = parts[i] + settings.rate * (1 - step / (settings.steps + 1)) * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-12)
-    context, target, bias = parts
-    logits = context @ target.T + bias
-    odds = np.exp(logits - logits.max(1, keepdims=True))
-    probability = odds / odds.sum(1, keepdims=True)
-    return np.log10((seen * probability + settings.prior * frequency) / (seen + settings.prior)).astype(np.float32)
+        # The share of noise that is taken for data; a score of 0 means as frequent as in noise.
+        taken = rows @ fixed.T
+        np.clip(taken, -30, 30, out=taken)
+        np.negative(taken, out=taken)
+        np.exp(taken, out=taken)
+        taken *= settings.noise
+        taken += 1
+        np.divide(both, taken, out=taken)
+        gradient = ((seen - taken) @ fixed - settings.ridge * rows) / weight
+        mean = 0.8 * mean + 0.2 * gradient
+        square = 0.95 * square + 0.05 * gradient**2
+        pace = settings.rate * (1 - step / (settings.steps + 1))
+        rows = rows + pace * (mean / (1 - 0.8**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-6)
+    return rows
+
+
+def train(pairs: DataFrame, model: Model) -> None:
+    """Fit the vectors of ``model`` to counted pairs, one side at a time."""
+    spark, settings, size = pairs.sparkSession, model.settings, len(model.seen)
+    height = max(1, BLOCK_ENTRIES // size)
+    blocks = -(-size // height)
+
+    def turn(side: str, other: str) -> None:
+        shared = spark.sparkContext.broadcast(model)
+
+        def fit_block(table: pa.Table) -> pa.Table:
+            known = shared.value
+            ids, others = table[side].to_numpy(), table[other].to_numpy()
+            start = int(ids[0]) // height * height
+            chosen = slice(start, min(start + height, size))
+            seen = np.zeros((chosen.stop - start, size), np.float32)
+            seen[ids - start, others] = table["n"].to_numpy()
+            contexts, targets = known.seen.astype(np.float32), known.frequency.astype(np.float32)
+            if side == "context":
+                noise, fixed = np.outer(contexts[chosen], targets * settings.noise), known.target
+            else:
+                noise, fixed = np.outer(targets[chosen], contexts * settings.noise), known.context
+            rows = fit_rows(getattr(known, side)[chosen], seen, noise, fixed, settings)
+            total = np.exp(rows @ fixed.T) @ targets if side == "context" else np.ones(len(rows))
+            return pa.table({"id": pa.array(range(start, chosen.stop), pa.int32()), "vector": pa.array([x.tobytes() for x in rows.astype(np.float32)], pa.binary()), "total": pa.array(total, pa.float64())})
+
+        block = F.expr(f"{side} div {height}").alias("block")
+        fitted = pairs.select(block, "context", "target", "n").repartition(blocks, "block").groupBy("block").applyInArrow(fit_block, "id int, vector binary, total double").toArrow()
+        ids, vectors = fitted["id"].to_numpy(), getattr(model, side).copy()
+        if len(ids):
+            vectors[ids] = np.frombuffer(b"".join(fitted["vector"].to_pylist()), np.float32).reshape(len(ids), -1)
+        setattr(model, side, vectors)
+        if side == "context":
+            model.normaliser[ids] = fitted["total"].to_numpy()
+        shared.unpersist()
+
+    for _ in range(settings.turns):
+        turn("target", "context")
+        turn("context", "target")
 
 
 def fit(texts: DataFrame, counts: DataFrame, settings: Settings) -> tuple[Model, int]:
     """Train on a table with the one column ``text`` and its token counts; also returns the number of tokens."""
-    shared = settings.word_classes + F.crc32(F.substring("token", -2, 2)) % settings.ending_classes
-    sizes = {r["class"]: (r.n, r.words) for r in counts.groupBy(shared.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
-    total, distinct = (sum(x[i] for x in sizes.values()) for i in (0, 1))
-    top = counts.orderBy(F.desc("n"), "token").limit(settings.shipped_words).toArrow()
-    tokens, n = top["token"].to_pylist(), top["n"].to_numpy()
-    log_counts = np.log10(np.append(n, 0) + 0.5)  # the last entry stands for all tokens that aren't shipped
-    classes = np.array([i if i < settings.word_classes else settings.word_classes + crc32(x[-2:]) % settings.ending_classes for i, x in enumerate(tokens)] + [0])
-    for token, count in zip(tokens[: settings.word_classes], n.tolist()):
-        at = settings.word_classes + crc32(token[-2:]) % settings.ending_classes
-        sizes[at] = (sizes[at][0] - count, sizes[at][1] - 1)
-    class_sizes = np.zeros(settings.word_classes + settings.ending_classes)
-    class_sizes[: min(len(tokens), settings.word_classes)] = log_counts[:-1][: settings.word_classes]
-    for at in range(settings.word_classes, len(class_sizes)):
-        count, words = sizes.get(at, (0, 0))
-        class_sizes[at] = math.log10(count + 0.5 * (words + 1))
-    model = Model(settings, {x: i for i, x in enumerate(tokens)}, log_counts, classes, class_sizes, math.log10(total + 0.5 * (distinct + 1)))
-    context = texts.sparkSession.sparkContext
-    model.table = train(count_pairs(texts, context.broadcast(model)), settings)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    bar = settings.own_vectors * math.sqrt(total)
+    top = counts.where(F.col("n") >= min(bar, total / settings.shipped_share)).toArrow()
+    top = top.sort_by([("n", "descending"), ("token", "ascending")])
+    n = top["n"].to_numpy()
+    own = int((n >= bar).sum())
+    seen, words = np.zeros(own + settings.endings), np.ones(own + settings.endings)
+    seen[:own] = n[:own]
+    ending = F.crc32(F.substring("token", -2, 2)) % settings.endings
+    for row in counts.where(F.col("n") < bar).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        seen[own + row.ending], words[own + row.ending] = row.n, row.words + 1  # one more for words never seen
+    mass = seen + 0.5 * words
+    shape = (len(seen), settings.dimensions)
+    model = Model(
+        settings,
+        {x: i for i, x in enumerate(top["token"].to_pylist())},
+        np.append(np.log10(n + 0.5), 0),
+        own,
+        seen,
+        mass / mass.sum(),
+        math.log10(total + 0.5 * (distinct + 1)),
+        math.log10(mass.sum()),
+        np.random.default_rng(7).normal(0, 1, shape).astype(np.float32),
+        np.zeros(shape, np.float32),
+        np.ones(len(seen)),
+    )
+    pairs = saved(count_pairs(texts, texts.sparkSession.sparkContext.broadcast(model)), "token-pairs")
+    train(pairs, model)
     return model, total
 
 
@@ -185,22 +273,21 @@ def score(docs: DataFrame, training: DataFrame, *, key: str = "doc_id", text: st
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        end = int(known.read([b""])[3][0])
         for batch in small_batches(batches):
             tokens, ends, numbers, classes = known.read(text_bytes(batch.column(1)))
             edges = np.array([0, *ends])
             first = edges[:-1]
-            shipped, before = numbers >= 0, np.concatenate([[end], classes[:-1]])
-            frequency = np.where(shipped, known.log_counts[numbers], 0)
-            grouped = frequency - known.class_sizes[classes]
+            shipped = numbers >= 0
+            counted = known.log_counts[numbers]
+            gain = known.gain(known.before(classes), classes)
             other = np.flatnonzero(~shipped)
             yield pa.RecordBatch.from_pydict(
                 {
                     "key": batch.column(0),
                     "n_tokens": pa.array(np.diff(edges), pa.int64()),
                     "n_shipped": pa.array(np.add.reduceat(shipped, first, dtype=np.int64), pa.int64()),
-                    "base": pa.array(np.add.reduceat(frequency - known.log_total, first), pa.float64()),
-                    "model": pa.array(np.add.reduceat(known.table[before, classes] + grouped, first, dtype=np.float64), pa.float64()),
+                    "base": pa.array(np.add.reduceat(counted - known.log_base, first), pa.float64()),
+                    "model": pa.array(np.add.reduceat(counted - known.log_total + gain, first), pa.float64()),
                     "others": pa.ListArray.from_arrays(pa.array(np.searchsorted(other, edges), pa.int32()), pa.array([tokens[i] for i in other], pa.binary())),
                 }
             )

@@ -9,6 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import language_id, language_model, quality, toxicity
 
@@ -52,20 +53,58 @@ def test_base_scores_and_gain(spark, sf_mid, texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_model_is_normalised():
-    settings = language_model.Settings(dimensions=4, steps=50)
-    table = language_model.train(np.random.default_rng(1).integers(0, 9, (12, 12)).astype(float), settings)
-    assert np.allclose((10.0**table).sum(1), 1, atol=1e-4)
+def test_model_against_a_plain_sum(spark):
+    """Each context's probabilities sum to 1, and a score is the sum over the tokens of one text."""
+    texts = ["the cat sat on the mat", "the dog sat on the cat", "a dog and a cat", "", "the mat"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    learned = docs.select("text")
+    settings = language_model.Settings(own_vectors=0.7, endings=4, dimensions=3)
+    model, total = language_model.fit(learned, language_model.count_tokens(learned), settings)
+    assert total == sum(len(t.split()) + 1 for t in texts) and 2 < model.own < 9
+    classes = np.arange(len(model.seen))
+    for before in classes:
+        assert (model.frequency * 10 ** model.gain(np.full(len(classes), before), classes)).sum() == pytest.approx(1, abs=1e-4)
+    counts = Counter(w for t in texts for w in [*t.encode().split(), b" "])
+    number = {w: int(model.read([w])[3][0]) for w in counts if w != b" "} | {b" ": int(model.read([b""])[3][0])}
+    scores = {r.doc_id: r.score for r in language_model.score(docs, docs, settings=settings).collect()}
+    for i, text in enumerate(texts):
+        want, before = 0.0, number[b" "]
+        for word in [*text.encode().split(), b" "]:
+            ratio = math.exp(model.context[before] @ model.target[number[word]]) / model.normaliser[before]
+            gain = (model.seen[before] * ratio + settings.prior) / (model.seen[before] + settings.prior)
+            want += math.log10((counts[word] + 0.5) / 10**model.log_total * gain)
+            before = number[word]
+        assert scores[i] == pytest.approx(want, abs=1e-3)
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    """Every word above the threshold has its own vectors, and a larger corpus has more of them."""
+    own = []
+    for rows in (50, 800):
+        texts = spark.range(rows).select(F.expr("concat_ws(' ', transform(sequence(1, 40), i -> concat('w', int(pow(2, (id * 40 + i) * 0.618 % 1 * 10)))))").alias("text"))
+        counts = language_model.count_tokens(texts)
+        model, total = language_model.fit(texts, counts, language_model.Settings(own_vectors=0.5, turns=1, steps=2))
+        assert model.own == counts.where(F.col("n") >= 0.5 * math.sqrt(total)).count()
+        own.append(model.own)
+    assert own[1] > 1.5 * own[0]
 
 
 def test_scores_with_joined_words(spark):
     """Words beyond those that workers hold are joined and give the same scores."""
     docs = spark.createDataFrame([(1, "a b c a"), (2, None), (3, "x y z"), (3, "x y z"), (None, "a b")], "doc_id int, text string")
-    few, many = (sorted((tuple(r) for r in language_model.score(docs, docs, settings=language_model.Settings(word_classes=2, shipped_words=n, steps=5)).collect()), key=repr) for n in (2, 100))
+    few, many = (sorted((tuple(r) for r in language_model.score(docs, docs, settings=language_model.Settings(own_vectors=0.6, shipped_share=n, steps=5)).collect()), key=repr) for n in (1, 100))
     assert [r[:5] for r in few] == [(*r[:4], pytest.approx(r[4])) for r in many]
     assert [r[5] for r in few] == [pytest.approx(r[5], abs=1e-4) for r in many]
 
 
+def test_scores_without_training_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
+    rows = {r.doc_id: r for r in language_model.score(docs, docs.limit(0)).collect()}
+    assert [(rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) for i in (1, 2)] == [(3, 0, 0), (1, 0, 0)]
+    assert all(math.isfinite(r.score) for r in rows.values())
+    assert language_model.score(docs.limit(0), docs).count() == 0
+
+
 def test_quality_of_documents(spark, sf_mid, texts, labels):
     rows = {r.doc_id: r for r in quality.select_documents(spark, sf_mid).collect()}
     assert len(rows) == len(texts)
