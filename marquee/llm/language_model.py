@@ -55,14 +55,14 @@ class Settings:
     joined, which changes no score.
     """
 
-    own_vectors: float = 0.05
+    own_vectors: float = 0.15
     endings: int = 256
     shipped_share: int = 2_000_000
     dimensions: int = 32
     noise: int = 10
     turns: int = 3
-    steps: int = 20
-    rate: float = 0.1
+    steps: int = 12
+    rate: float = 0.15
     ridge: float = 3.0  # observations' worth of pull towards 0
     prior: float = 30.0  # observations of a context that weigh as much as frequency alone
 
