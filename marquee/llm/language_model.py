@@ -26,14 +26,16 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.texts import held_out, read_documents, saved, small_batches, text_bytes
+from marquee.llm.texts import held_out, read_documents, saved, small_batches
 
 #: The token that ends a text; white space is never part of a word.
 END = b" "
@@ -77,6 +79,7 @@ class Model:
     settings: Settings
     numbers: dict[bytes, int]  # of the shipped words, most frequent first
     log_counts: np.ndarray  # log10(count + 0.5); the last entry is 0 and stands for words that aren't shipped
+    classes: np.ndarray  # of the shipped words; the last entry stands for words that aren't shipped
     own: int  # so many words have vectors of their own
     seen: np.ndarray  # occurrences of each class
     frequency: np.ndarray  # smoothed share of each class
@@ -86,19 +89,13 @@ class Model:
     target: np.ndarray
     normaliser: np.ndarray  # of each context
 
-    def read(self, texts: list[bytes]) -> tuple[list[bytes], list[int], np.ndarray, np.ndarray]:
-        """Tokens, how many there are up to the end of each text, their numbers (-1: not shipped) and classes."""
-        tokens: list[bytes] = []
-        ends = []
-        for text in texts:
-            tokens += text.lower().split()
-            tokens.append(END)
-            ends.append(len(tokens))
-        numbers = np.fromiter((self.numbers.get(x, -1) for x in tokens), np.int64, len(tokens))
-        classes = numbers.copy()
-        for i in np.flatnonzero((numbers < 0) | (numbers >= self.own)).tolist():
-            classes[i] = self.own + crc32(tokens[i][-2:]) % self.settings.endings
-        return tokens, ends, numbers, classes
+    def look_up(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers (-1: not shipped) and classes of distinct tokens."""
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        classes = self.classes[numbers]
+        for i in np.flatnonzero(numbers < 0).tolist():
+            classes[i] = self.own + crc32(distinct[i][-2:]) % self.settings.endings
+        return numbers, classes
 
     def before(self, classes: np.ndarray) -> np.ndarray:
         """The class before each token; a text begins after an end."""
@@ -117,15 +114,28 @@ class Model:
         return gains
 
 
+def tokens(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct tokens of some texts, each token as a place among them, and how many there are up to the end of each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    encoded = split.flatten().dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    stops = split.offsets.to_numpy()[1:]
+    places = np.insert(encoded.indices.to_numpy().astype(np.int64), stops, len(distinct))
+    empty = distinct.index(b"") if b"" in distinct else -1  # found where white space begins or ends a text
+    kept = places != empty
+    ends = np.cumsum(kept)[stops + np.arange(len(stops))]
+    return [*distinct, END], places[kept], ends
+
+
 def count_tokens(texts: DataFrame) -> DataFrame:
     """How often each token occurs in a table with the one column ``text``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in small_batches(batches):
-            found[END] += batch.num_rows
-            for text in text_bytes(batch.column(0)):
-                found.update(text.lower().split())
+            distinct, places, _ = tokens(batch.column(0))
+            for token, n in zip(distinct, np.bincount(places, minlength=len(distinct)).tolist()):
+                found[token] += n
             if len(found) > HELD_TOKENS:
                 yield _counted(found)
                 found.clear()
@@ -145,7 +155,8 @@ def count_pairs(texts: DataFrame, model) -> DataFrame:
         known = model.value
         held: list[np.ndarray] = []
         for batch in small_batches(batches):
-            classes = known.read(text_bytes(batch.column(0)))[3]
+            distinct, places, _ = tokens(batch.column(0))
+            classes = known.look_up(distinct)[1][places]
             held.append(known.before(classes) * len(known.seen) + classes)
             if sum(map(len, held)) > HELD_PAIRS:
                 yield _distinct(held)
@@ -239,11 +250,14 @@ def fit(texts: DataFrame, counts: DataFrame, settings: Settings) -> tuple[Model,
     for row in counts.where(F.col("n") < bar).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         seen[own + row.ending], words[own + row.ending] = row.n, row.words + 1  # one more for words never seen
     mass = seen + 0.5 * words
+    shipped = top["token"].to_numpy().tolist()
+    classes = [i if i < own else own + crc32(x[-2:]) % settings.endings for i, x in enumerate(shipped)]
     shape = (len(seen), settings.dimensions)
     model = Model(
         settings,
-        {x: i for i, x in enumerate(top["token"].to_pylist())},
+        {x: i for i, x in enumerate(shipped)},
         np.append(np.log10(n + 0.5), 0),
+        np.array([*classes, -1]),
         own,
         seen,
         mass / mass.sum(),
@@ -274,7 +288,8 @@ def score(docs: DataFrame, training: DataFrame, *, key: str = "doc_id", text: st
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in small_batches(batches):
-            tokens, ends, numbers, classes = known.read(text_bytes(batch.column(1)))
+            distinct, places, ends = tokens(batch.column(1))
+            numbers, classes = (found[places] for found in known.look_up(distinct))
             edges = np.array([0, *ends])
             first = edges[:-1]
             shipped = numbers >= 0
@@ -288,7 +303,7 @@ def score(docs: DataFrame, training: DataFrame, *, key: str = "doc_id", text: st
                     "n_shipped": pa.array(np.add.reduceat(shipped, first, dtype=np.int64), pa.int64()),
                     "base": pa.array(np.add.reduceat(counted - known.log_base, first), pa.float64()),
                     "model": pa.array(np.add.reduceat(counted - known.log_total + gain, first), pa.float64()),
-                    "others": pa.ListArray.from_arrays(pa.array(np.searchsorted(other, edges), pa.int32()), pa.array([tokens[i] for i in other], pa.binary())),
+                    "others": pa.ListArray.from_arrays(pa.array(np.searchsorted(other, edges), pa.int32()), pa.array(distinct, pa.binary()).take(pa.array(places[other]))),
                 }
             )
 

@@ -65,7 +65,7 @@ def test_model_against_a_plain_sum(spark):
     for before in classes:
         assert (model.frequency * 10 ** model.gain(np.full(len(classes), before), classes)).sum() == pytest.approx(1, abs=1e-4)
     counts = Counter(w for t in texts for w in [*t.encode().split(), b" "])
-    number = {w: int(model.read([w])[3][0]) for w in counts if w != b" "} | {b" ": int(model.read([b""])[3][0])}
+    number = dict(zip(counts, model.look_up(list(counts))[1].tolist()))
     scores = {r.doc_id: r.score for r in language_model.score(docs, docs, settings=settings).collect()}
     for i, text in enumerate(texts):
         want, before = 0.0, number[b" "]
