@@ -29,6 +29,7 @@ from marquee.operators import documents as D
 from marquee.operators.near_texts import nearest_texts
 from marquee.operators.pagerank import pagerank
 from marquee.operators.records import superseded
+from marquee.operators.word_index import search, write_index
 from marquee.sources.document_store import latest_version, read_collection, replace_documents, require_documents, write_collection
 from marquee.sources.lines import empty_lines, read_line_table, read_optional_text, read_text_lines, table_path
 from marquee.sources.movie_files import (
@@ -323,6 +324,31 @@ def related_movies(spark: SparkSession, source_dir: str, mid: str = "1") -> Data
     return scores.join(files.movies(), "_id").select("_id", "name", "score")
 
 
+def frequent_costars(spark: SparkSession, source_dir: str, min_movies: int = 2) -> DataFrame:
+    """``pid_a, pid_b, name_a, name_b, n_movies, movies``: pairs of persons in at least ``min_movies`` casts together."""
+    files = MovieLines.read(spark, source_dir)
+    pairs = cast_graph.costars(files.embedded_cast(), min_movies)
+    for side in "ab":
+        name = F.concat("fname", F.lit(" "), "lname").alias(f"name_{side}")
+        pairs = pairs.join(files.persons().select(F.col("pid").alias(f"pid_{side}"), name), f"pid_{side}")
+    return pairs.select("pid_a", "pid_b", "name_a", "name_b", "n_movies", "movies")
+
+
+def career_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The career of every person in a cast and every director of a movie, from the documents that embed them.
+
+    ``kind`` is 'person' or 'director'; the two are separate even where ids are equal.
+    """
+    files = MovieLines.read(spark, source_dir)
+
+    def side(kind: str, key: str, links: DataFrame, people: DataFrame) -> DataFrame:
+        found = cast_graph.careers(links, files.movies(), key).join(people, key)
+        return found.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "fname", "lname", "n_movies", "first_year", "last_year", "n_rated", "mean_rank")
+
+    persons = side("person", "pid", files.records(CAST), files.persons())
+    return persons.unionByName(side("director", "did", files.records(MOVIE_DIRECTOR), files.directors()))
+
+
 # ---------------------------------------------------------------- documents
 
 
@@ -416,6 +442,29 @@ def resolve_misspelled_titles(spark: SparkSession, source_dir: str, max_distance
     return asked.join(found, "text", "left").select("line_no", F.col("text").alias("title"), F.col("id").alias("_id"), F.col("found").alias("name"), "distance")
 
 
+def index_document_words(spark: SparkSession, source_dir: str, index_dir: str) -> None:
+    """Store an index of the words in every document's title and the names of its cast and directors."""
+    files = MovieLines.read(spark, source_dir)
+    fields = files.movies().select("_id", F.col("name").alias("text"), F.lit(1).alias("n"))
+    for spec, key, people in ((CAST, "pid", files.persons()), (MOVIE_DIRECTOR, "did", files.directors())):
+        entries = files.records(spec).groupBy(F.col("mid").alias("_id"), key).agg(F.count("*").alias("n"))
+        names = entries.join(people, key).select("_id", F.explode(F.array("fname", "lname")).alias("text"), "n")
+        fields = fields.unionByName(names)
+    write_index(files.movies(), fields, index_dir)
+
+
+def search_documents(spark: SparkSession, source_dir: str, text: str = "winter lantern", index_dir: str | None = None) -> DataFrame:
+    """``_id, name, score``: the documents that hold words of ``text``, best matches with the highest scores.
+
+    With ``index_dir`` the stored index there is searched; without it, the
+    documents are indexed first.
+    """
+    if index_dir is None:
+        index_dir = new_work_dir(spark, "document-words")
+        index_document_words(spark, source_dir, index_dir)
+    return search(spark, index_dir, text)
+
+
 def summarize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document flattened to header fields, director names and cast size."""
     return MovieLines.read(spark, source_dir).summaries()
