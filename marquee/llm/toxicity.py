@@ -44,6 +44,8 @@ DISGUISED = re.compile(r"(\w)\1\1|[^\W\d_][^a-zA-Z\s]*[\d!|@$+(€*._-]+[^\W\d_]
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Labelled documents to learn from, at most.
 TRAINING_DOCUMENTS = 12_000
+#: Ordinary words make up at least one in so many of the words in labelled documents, so there are at most that many.
+COMMON_SHARE = 500_000
 PREFIXES = range(4, 9)
 KNOWN_WORDS = 400_000
 
@@ -200,14 +202,15 @@ def learn(labelled: DataFrame) -> Scorer:
         return run
 
     kind = "toxic int, found array<string>"
-    common = rows.mapInArrow(words(None), kind).select(F.explode("found").alias("word")).where("word rlike '^\\\\p{L}{2,}$'").groupBy("word").count().orderBy(F.desc("count"), "word").limit(50_000)
-    restorer = Restorer({row["word"]: row["count"] for row in common.collect()})
+    common = rows.mapInArrow(words(None), kind).select(F.explode("found").alias("word")).where("word rlike '^\\\\p{L}{2,}$'").groupBy("word").count()
+    total = common.agg(F.sum("count")).first()[0] or 0
+    restorer = Restorer({row["word"]: row["count"] for row in common.where(F.col("count") >= max(2, total / COMMON_SHARE)).collect()})
 
     found = saved(rows.mapInArrow(words(restorer), kind).withColumn("row", F.monotonically_increasing_id()), "word-beginnings")
     n_toxic, n = found.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     least = max(3, n_toxic // 200)
     flat = found.select("row", "toxic", F.explode("found").alias("x"))
-    counts = flat.groupBy("x").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where((F.col("toxic") >= least) & (F.col("toxic") > 4 * F.col("clean"))).orderBy(F.desc("toxic"), "x").limit(20_000)
+    counts = flat.groupBy("x").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).where((F.col("toxic") >= least) & (F.col("toxic") > 4 * F.col("clean")))
     candidates = saved(counts, "candidates")
     toxic = flat.where("toxic = 1").join(F.broadcast(candidates.select("x")), "x").groupBy("row").agg(F.collect_list("x").alias("found")).collect()
     sets = [set(row.found) for row in toxic]
