@@ -202,7 +202,7 @@ def learn(labelled: DataFrame) -> Scorer:
         return run
 
     kind = "toxic int, found array<string>"
-    common = rows.mapInArrow(words(None), kind).select(F.explode("found").alias("word")).where("word rlike '^\\\\p{L}{2,}$'").groupBy("word").count()
+    common = saved(rows.mapInArrow(words(None), kind).select(F.explode("found").alias("word")).where("word rlike '^\\\\p{L}{2,}$'").groupBy("word").count(), "word-counts")
     total = common.agg(F.sum("count")).first()[0] or 0
     restorer = Restorer({row["word"]: row["count"] for row in common.where(F.col("count") >= max(2, total / COMMON_SHARE)).collect()})
 
