@@ -100,6 +100,16 @@ def test_fixed_point_is_a_fixed_point(spark, scratch):
     assert all(r.rounds >= 1 for r in out)
 
 
+def test_closed_circles_settle_in_few_rounds(spark, scratch):
+    # Plain rounds would need about 270: the closed circles 3-4 and 5-6-7 keep nine tenths of every change.
+    pairs = [("1", "2"), ("2", "1"), ("1", "3"), ("3", "4"), ("4", "3"), ("2", "5"), ("5", "6"), ("6", "7"), ("7", "5"), ("8", "1"), ("1", "9")]
+    write_lines(spark, scratch, "link_lines", [" ".join(pair) for pair in pairs])
+    out = link_graph.pagerank_to_fixed_point(spark, scratch).collect()
+    want = matrix_ranks(pairs, rounds=None)
+    assert {r.id for r in out} == want.keys() and max(abs(r.page_rank - want[r.id]) for r in out) < 1e-12
+    assert all(1 <= r.rounds < 60 for r in out)
+
+
 def test_one_round_and_malformed_lines(spark, scratch):
     write_lines(spark, scratch, "link_lines", ["0 1", "0\t 2", " 2 3 "])
     got = {r.id: r.page_rank for r in link_graph.pagerank_one_round(spark, scratch).collect()}
