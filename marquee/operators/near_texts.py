@@ -47,27 +47,31 @@ def nearest_texts(asked: DataFrame, candidates: DataFrame, most: int = 2) -> Dat
     row.  Characters are code points, and case, accents and white space count.
 
     Texts that equal a candidate are answered by a plain join.  Only the others
-    are cut up, and what is shuffled for them are hashes and ids.
+    are cut up, and what is shuffled for them are hashes and ids.  Each text gives
+    many more hashes than the size of its file suggests, so both sides of every
+    join are shuffled and none is gathered in one place.
     """
     spark, folder, segments = asked.sparkSession, new_work_dir(asked.sparkSession, "near-texts"), most + 2
     candidates.where("text IS NOT NULL").groupBy("text").agg(F.min("id").alias("id")).write.parquet(f"{folder}/candidates")
-    known = spark.read.parquet(f"{folder}/candidates")
+    known = spark.read.parquet(f"{folder}/candidates").hint("merge")
     wanted = asked.select("text").where("text IS NOT NULL").distinct()
     same = wanted.join(known, "text").select("text", "id", F.col("text").alias("found"), F.lit(0).alias("distance"))
     wanted.join(known, "text", "left_anti").withColumn("asked", F.monotonically_increasing_id()).write.parquet(f"{folder}/asked")
-    others = spark.read.parquet(f"{folder}/asked")
+    others = spark.read.parquet(f"{folder}/asked").hint("merge")
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # the texts fill one small file, their hashes many tasks
 
     # How far the text before, between and behind two whole segments can have grown, with all edits together.
     grown = [by for by in product(range(-most, most + 1), repeat=3) if sum(map(abs, by)) <= most]
     moves = [F.struct(F.lit(a).alias("one"), F.lit(a + b).alias("other"), F.lit(a + b + c).alias("longer")) for a, b, c in grown]
-    looked_up = others.select("asked", "text", F.explode(F.array(*moves)).alias("moved")).where(F.length("text") >= F.col("moved.longer"))
+    looked_up = others.repartition(tasks, "asked").select("asked", "text", F.explode(F.array(*moves)).alias("moved")).where(F.length("text") >= F.col("moved.longer"))
     looked_up = looked_up.select("asked", "text", "moved", F.explode(F.array(*_pairs(segments))).alias("at"))
     length = F.length("text") - F.col("moved.longer")
     keys = looked_up.select("asked", _signature(F.col("text"), length, F.col("at"), (F.col("moved.one"), F.col("moved.other")), segments).alias("key"))
     cut = known.select("id", "text", F.explode(F.array(*_pairs(segments))).alias("at"))
     held = cut.select("id", _signature(F.col("text"), F.length("text"), F.col("at"), (F.lit(0), F.lit(0)), segments).alias("key"))
 
-    pairs = keys.where("key IS NOT NULL").distinct().join(held, "key").select("asked", "id").distinct()
+    pairs = keys.where("key IS NOT NULL").distinct().join(held.hint("merge"), "key").select("asked", "id").distinct()
     compared = pairs.join(others, "asked").join(known.withColumnRenamed("text", "found"), "id")
     near = compared.withColumn("distance", F.levenshtein("text", "found", most)).where("distance >= 0")
     best = near.groupBy("text").agg(F.min(F.struct("distance", "id", "found")).alias("best"))

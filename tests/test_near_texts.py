@@ -49,6 +49,7 @@ def test_no_pairs_of_all_texts(spark):
     texts = spark.createDataFrame([("a", "1")], "text string, id string")
     plan = nearest_texts(texts, texts)._jdf.queryExecution().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastExchange" not in plan  # one text gives many hashes
     assert nearest_texts(texts.limit(0), texts).collect() == nearest_texts(texts, texts.limit(0)).collect() == []
 
 
