@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from marquee.operators import circles
 from marquee.operators.circles import strongly_connected
 from marquee.operators.links import Links
 from marquee.plans.link_graph import strongly_connected_vertices
@@ -52,6 +53,15 @@ def test_long_circles_and_paths(spark):
     check(spark, circle + path + [("c000", "p000"), ("q100", "c001")])
 
 
+def test_large_component_is_found_without_labels(spark, monkeypatch):
+    rng = random.Random(7)
+    large = [(f"l{rng.randrange(300)}", f"l{rng.randrange(300)}") for _ in range(2400)]
+    others = [("a0", "a1"), ("a1", "a0"), ("a1", "l1"), ("l2", "z0"), ("z0", "z1"), ("z1", "z0"), ("b0", "b1"), ("b1", "b0"), ("a0", "z0")]
+    check(spark, large + others)
+    monkeypatch.setattr(circles, "smallest_reaching", None)
+    check(spark, large)
+
+
 def test_job(spark, scratch):
     write_lines(spark, scratch, "link_lines", ["0 1", "1\t0", " 1 2 ", "01 01"])
     rows = strongly_connected_vertices(spark, scratch).collect()
