@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.pagerank import RankWeights, RoundsInterrupted, iterate, pagerank, prepare_graph
+from marquee.operators.pagerank import RankWeights, RoundsInterrupted, initial_ranks, iterate, pagerank, prepare_graph, rank_step
 from marquee.plans import link_graph
 from marquee.sources.edges import read_edges
 from tests.brute import matrix_ranks
@@ -182,3 +182,9 @@ def test_edges_of_a_hot_source_are_spread(spark):
 def test_vertex_ids_keep_their_type(spark):
     edges = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
     assert {r.id: round(r.page_rank, 12) for r in pagerank(edges).collect()} == {1: 0.5, 2: 0.5}
+
+
+def test_rounds_do_not_sort_the_links(spark):
+    with prepare_graph(_edges(spark, [("0", "1"), ("1", "0"), ("1", "2")])) as graph:
+        plan = rank_step(graph, initial_ranks(graph), 1.0)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
