@@ -76,6 +76,16 @@ def test_costars_with_a_cast_that_everyone_is_in(spark, least):
     assert {(r.pid_a, r.pid_b): r.movies for r in costars(links, least).collect()} == shared_movies(casts, least)
 
 
+@pytest.mark.parametrize("least", [1, 2, 3])
+@pytest.mark.parametrize("wide", [1, 5, 20])
+def test_costars_in_casts_on_both_sides_of_the_limit(spark, least, wide):
+    """Some pairs meet in small casts only, some in large ones only, some in one of each."""
+    rng = random.Random(10 * wide + least)
+    casts = {str(m): {str(rng.randrange(80)) for _ in range(rng.choice([2, 4, 8, 30]))} for m in range(40)}
+    links = spark.createDataFrame([(p, m) for m, cast in casts.items() for p in cast], "pid string, mid string")
+    assert {(r.pid_a, r.pid_b): r.movies for r in costars(links, least, wide).collect()} == shared_movies(casts, least)
+
+
 def words_of(text):
     """Runs of letters, marks and decimal digits in lower case."""
     return "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in text or "").lower().split()
