@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from marquee.operators import ranks as R
 from marquee.operators.documents import DOCUMENT_SCHEMA
 from marquee.plans import link_graph, movie_documents, rank_report
-from marquee.sources.document_store import latest_version, write_collection
+from marquee.sources.document_store import latest_version, read_collection, replace_documents, write_collection
 
 
 def _plan(df) -> str:
@@ -31,6 +31,20 @@ def test_documents_of_one_name_lie_in_several_files(spark, scratch):
     assert spark.read.parquet(path).select(F.input_file_name()).distinct().count() > 1
 
 
+def test_a_merge_writes_more_files_than_it_opened_for_many_new_documents(spark, scratch):
+    """The stored collection is one small file; the documents merged into it have long casts."""
+    def docs(first, last, cast):
+        entry = ("1", "Ann", "Lee", "F", "")
+        return spark.createDataFrame([(f"{i:04d}", f"Title {i:04d}", "2001", None, [entry] * cast, []) for i in range(first, last)], DOCUMENT_SCHEMA)
+
+    store, new = f"{scratch}/store", docs(0, 200, 9)
+    write_collection(docs(0, 2, 0), store, parts=1)
+    path = replace_documents(store, new.select("_id"), new, entries_per_file=250)
+    sizes = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 100
+    assert read_collection(spark, store).exceptAll(new).isEmpty() and sum(sizes) == 200
+
+
 def test_casts_are_counted_without_gathering_them(spark, sf_small):
     for df in (
         movie_documents.summarize_documents(spark, sf_small),
