@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.blocks import Blocks
 from marquee.operators.cast_graph import closeness, separation
 from marquee.plans import movie_documents as M
 from tests.conftest import write_lines
@@ -45,3 +46,14 @@ def test_separation_equals_a_search_over_documents(spark, sf_small):
         newest = {pid for cast in casts if cast & newest for pid in cast if want[pid] is None}
         step += 1
     assert {r.pid: r.distance for r in M.degrees_of_separation(spark, sf_small).collect()} == want
+
+
+def test_closeness_keeps_no_row_for_each_entry(spark, monkeypatch):
+    sent = []
+    send = Blocks.send
+    monkeypatch.setattr(Blocks, "send", lambda graph, *values: sent.append(send(graph, *values)) or sent[-1])
+    pairs = " ".join(f"{person}-{movie}" for person in range(40) for movie in range(person % 7, 40, 7))
+    got = {r.mid: r.score for r in closeness(_links(spark, pairs + " 0-0 0-1"), "0", rounds=2).collect()}
+    assert len(sent) == 3 and all("binary" in dict(values.dtypes).values() for values in sent)
+    # Movie 0 shares only person 0 with movie 1, and nobody with movie 2.
+    assert got["1"] > 0 and got["2"] == 0 and got.keys() == {str(i) for i in range(1, 40)}
