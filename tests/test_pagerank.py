@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.pagerank import RankWeights, RoundsInterrupted, initial_ranks, iterate, pagerank, prepare_graph, rank_step
+from marquee.operators.blocks import Blocks
+from marquee.operators.pagerank import RankWeights, RoundsInterrupted, by_vertex, initial_ranks, iterate, pagerank, prepare_graph, rank_step, run_rounds
 from marquee.plans import link_graph
 from marquee.sources.edges import read_edges
 from tests.brute import matrix_ranks
@@ -188,3 +189,14 @@ def test_rounds_do_not_sort_the_links(spark):
     with prepare_graph(_edges(spark, [("0", "1"), ("1", "0"), ("1", "2")])) as graph:
         plan = rank_step(graph, initial_ranks(graph), 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan
+
+
+def test_rounds_keep_a_row_for_each_block(spark):
+    # Made up for the test: a hub that links to all others, whose links are set apart, and a ring.
+    pairs = [("hub", str(i)) for i in range(500)] + [(str(i), str((i + 1) % 400)) for i in range(400)]
+    with Blocks(_edges(spark, pairs), hot_threshold=100) as graph:
+        ranks, history = run_rounds(graph)
+        assert ranks.count() == graph.count == 8 and len(history) == 10
+        got = {r.id: r.page_rank for r in by_vertex(graph, ranks).collect()}
+    want = matrix_ranks(pairs)
+    assert got.keys() == want.keys() and max(abs(got[v] - want[v]) for v in want) < 1e-12
